@@ -62,3 +62,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, under the shared root."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Only the operators that run Python on executors need it. The zip is
+    built once per Spark application, in the shared work root.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "pyfiles").replace("file:", "")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(f"{target}/agrolake", "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="agrolake")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
