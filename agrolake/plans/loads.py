@@ -94,18 +94,18 @@ def silver_rows(bronze: DataFrame, now: datetime) -> DataFrame:
 def load_silver(lake: Lakehouse, bronze: DataFrame, now: datetime = DEFAULT_NOW) -> int:
     """Type bronze rows newer than the silver mark and append them to silver.
 
-    Returns the mark it started from. Rows are written partitioned by load
-    batch with dynamic overwrite, so a retry after a failure between the data
-    write and the log write rewrites the same partitions instead of doubling
-    them. Measures that failed typing are reported beside silver.
+    Returns the mark it started from. Rows are written to the partition of
+    this run (its starting mark) with dynamic overwrite, so a retry after a
+    failure between the data write and the log write rewrites the same
+    partition instead of doubling it. Measures that failed typing are
+    reported beside silver, under the same run partition.
     """
     mark = runlog.high_water_mark_micros(lake.read_log(), SILVER_PROCESS)
     batch = runlog.incremental_slice(bronze, mark)
     if batch.isEmpty():
         return mark
-    tables.append_batches(silver_rows(batch, now), lake.silver)
-    quality.cast_error_report(batch).write.mode("append").parquet(
-        f"{lake.reports}/cast_errors")
+    tables.append_run(silver_rows(batch, now), lake.silver, mark)
+    tables.append_run(quality.cast_error_report(batch), f"{lake.reports}/cast_errors", mark)
     written = runlog.incremental_slice(lake.read_silver(), mark)
     runlog.append_log(runlog.record_run(written, SILVER_PROCESS), lake.log)
     return mark
@@ -153,8 +153,8 @@ def load_facts(lake: Lakehouse, silver: DataFrame, now: datetime = DEFAULT_NOW)
     dims = {"date": (calendar, ["date_of_pricing"], "date_id"), **dims}
     keyed = facts.fact_rows(batch, dims, MEASURES)
     out = keyed.select(*FACT_COLUMNS[:-2], ts.alias("lakehouse_inserted_date"),
-                       ts.alias("lakehouse_updated_date"), "source_file_load_date")
-    tables.append_batches(out, lake.fact)
+                       ts.alias("lakehouse_updated_date"))
+    tables.append_run(out, lake.fact, mark)
     runlog.append_log(runlog.record_run(batch, FACT_PROCESS), lake.log)
 
 

@@ -3,8 +3,8 @@
 Plain Parquet has no transactions, so every mutation is written so that a
 failure at any point can be retried:
 
-* ``append_batches`` partitions rows by their load batch and overwrites only
-  the partitions it writes, so a retried batch replaces its own output.
+* ``append_run`` partitions rows by the run that wrote them and overwrites
+  only that partition, so a retried run replaces its own output.
 * ``replace_table`` writes the complete new state to a staging folder first
   and only then overwrites the target from it; a rerun after a failure in the
   second step republishes the finished staging copy. A target is therefore
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN = "load_batch"
+BATCH_COLUMN = "load_run"
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -49,13 +49,16 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_batches(df: DataFrame, path: str, batch_col: str = "source_file_load_date") -> None:
-    """Append rows partitioned by their load batch; a retry replaces, never doubles.
+def append_run(df: DataFrame, path: str, run_mark: int) -> None:
+    """Append one incremental run's rows so that a retry replaces, never doubles.
 
-    The partition value is the batch time in microseconds since the epoch.
-    Only the partitions present in ``df`` are overwritten.
+    The rows go to the partition named by the mark the run started from. A
+    retried run (its log row not yet written) starts from the same mark and
+    overwrites only that partition; a later run has a later mark and a new
+    partition. A backfill is one partition, a daily run one per day; each
+    input task writes one file, so file sizes follow the input splits.
     """
-    (df.withColumn(BATCH_COLUMN, F.unix_micros(F.col(batch_col)))
+    (df.withColumn(BATCH_COLUMN, F.lit(run_mark).cast("bigint"))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(BATCH_COLUMN)
@@ -63,7 +66,7 @@ def append_batches(df: DataFrame, path: str, batch_col: str = "source_file_load_
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows written by ``append_batches``, without the partition column."""
+    """Rows written by ``append_run``, without the partition column."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
