@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def sized_side(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The join side, marked for broadcast only if its counted rows are under ``max_rows``.
+
+    Otherwise it is marked for a sort-merge join, so an optimistic size
+    estimate can never broadcast it and adaptive execution can split skew.
+    """
+    if side.count() <= max_rows:
+        return F.broadcast(side)
+    return side.hint("merge")
+
+
 def lookup(facts: DataFrame, dim: DataFrame, keys: list[str], key_col: str,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left join one dimension key onto ``facts`` by exact natural key."""
-    side = dim.select(*keys, key_col)
-    if side.count() <= max_broadcast_rows:
-        side = F.broadcast(side)
+    side = sized_side(dim.select(*keys, key_col), max_broadcast_rows)
     return facts.join(side, keys, "left")
 
 
