@@ -55,27 +55,34 @@ def _publish(spark: SparkSession, path: str) -> None:
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[str],
-               reduce: Callable[[DataFrame], DataFrame],
+               reduce: Callable[[DataFrame, list[str]], DataFrame],
                buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``changes`` into the bucketed table at ``path`` with ``reduce``.
 
-    ``reduce`` maps stored rows plus changes (same columns) to one row per
-    key. Only the touched buckets are read and rewritten.
+    ``reduce(rows, group_keys)`` maps stored rows plus changes to one row per
+    group key; the group keys are the bucket followed by ``keys``. Rows are
+    shuffled once, by bucket: that shuffle serves the reduction and leaves
+    each bucket in one task, so every bucket is written as one file. Only
+    the touched buckets are read and rewritten. Choose ``buckets`` so that
+    a bucket holds a file-sized share of the table.
     """
     if tables.is_complete(spark, _staging(path)):
         _publish(spark, path)
-    changes = changes.withColumn(BUCKET, key_bucket(keys, buckets))
+    # Kept for the two passes below (touched buckets, then the merge).
+    changes = changes.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
     # At most ``buckets`` small values come back to the driver.
     touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
     if not touched:
+        changes.unpersist()
         return
     if tables.path_exists(spark, path):
         stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         combined = stored.unionByName(changes)
     else:
         combined = changes
-    merged = reduce(combined.drop(BUCKET)).withColumn(BUCKET, key_bucket(keys, buckets))
+    merged = reduce(combined.repartition(BUCKET), [BUCKET, *keys])
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(_staging(path))
+    changes.unpersist()
     _publish(spark, path)
 
 

@@ -92,14 +92,15 @@ FROM v"""
 UPSERT_KEYS = ["date_of_pricing", "row_id"]
 
 
-def upsert_reduce(rows: DataFrame) -> DataFrame:
+def upsert_reduce(rows: DataFrame, group_keys: list[str] = UPSERT_KEYS) -> DataFrame:
     """Latest load wins; within a load the greatest prices; first insert kept."""
     order = [F.col(c) for c in (BATCH, "modal_price", "maximum_price", "minimum_price",
                                  "arrival_in_tonnes")]
+    extra = [k for k in group_keys if k not in SILVER_COLUMNS]
     return merge.latest_per_key(
-        rows.drop("lakehouse_updated_date"), UPSERT_KEYS, order,
+        rows.drop("lakehouse_updated_date"), group_keys, order,
         [F.min("lakehouse_inserted_date").alias("lakehouse_inserted_date")]
-    ).withColumn("lakehouse_updated_date", F.col(BATCH)).select(*SILVER_COLUMNS)
+    ).withColumn("lakehouse_updated_date", F.col(BATCH)).select(*SILVER_COLUMNS, *extra)
 
 
 def upsert_prices(spark: SparkSession, path: str, batch: DataFrame) -> None:

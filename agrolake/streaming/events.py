@@ -94,11 +94,12 @@ def quarantined_events(stream: DataFrame) -> DataFrame:
     return quality.quarantine(stream, CLEAN_RULES)
 
 
-def changes_reduce(rows: DataFrame) -> DataFrame:
+def changes_reduce(rows: DataFrame, group_keys: list[str] = EVENT_KEYS) -> DataFrame:
     """Latest version per key: greatest sequence, then greatest prices (NULL lowest)."""
     order = [F.col(c) for c in (SEQUENCE, "modal_price", "maximum_price", "minimum_price",
                                  "arrival_in_tonnes")]
-    return merge.latest_per_key(rows, EVENT_KEYS, order).select(*EVENT_COLUMNS)
+    extra = [k for k in group_keys if k not in EVENT_COLUMNS]
+    return merge.latest_per_key(rows, group_keys, order).select(*EVENT_COLUMNS, *extra)
 
 
 def _valid_change() -> Column:
