@@ -69,43 +69,59 @@ def rest_lookup(df: DataFrame, url_col: str, fetch: Fetch | None = None,
     return requests.mapInPandas(call, schema)
 
 
+def open_url(url: str, timeout: float = 60.0) -> io.TextIOBase:
+    """A text stream of a URL's body (``http``, ``https`` or ``file``)."""
+    resp = urllib.request.urlopen(url, timeout=timeout)
+    return io.TextIOWrapper(resp, encoding="utf-8", newline="")
+
+
 def scan_http_csv(urls: DataFrame, url_col: str, columns: list[str], header: bool = True,
-                  fetch: Fetch | None = None, partitions: int | None = None) -> DataFrame:
+                  opener: Callable[[str], io.TextIOBase] | None = None,
+                  partitions: int | None = None, chunk_rows: int = 50_000) -> DataFrame:
     """Fetch each listed CSV file and return its lines as rows of text columns.
 
-    Every value stays text, in the declared column order; an empty field is
-    NULL and a quoted empty field the empty string. Files that cannot be
-    fetched give no rows; their status is left to ``rest_lookup``.
+    Every value stays text, in the declared column order; an unquoted empty
+    field is NULL and a quoted empty field the empty string. Each file is
+    read as a stream and handed on in chunks of ``chunk_rows``, so a large
+    file never sits whole in a task's memory. Files that cannot be opened
+    give no rows; ``rest_lookup`` reports statuses.
     """
-    fetch = fetch or fetch_url
+    opener = opener or open_url
     ship_package(urls.sparkSession)
     files = urls.select(url_col).distinct()
     if partitions:
         files = files.repartition(partitions)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                           + [T.StructField("source_url", T.StringType())])
+    width = len(columns)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for url in pdf[url_col]:
-                status, body = fetch(url)
-                if status != 200 or body is None:
+                try:
+                    stream = opener(url)
+                except (urllib.error.URLError, OSError, ValueError):
                     continue
-                rows = _csv_rows(body, len(columns), header)
-                if rows:
-                    frame = pd.DataFrame(rows, columns=columns)
-                    frame["source_url"] = url
-                    yield frame
+                with stream:
+                    reader = csv.reader(stream, quoting=csv.QUOTE_NOTNULL, doublequote=True)
+                    if header:
+                        next(reader, None)
+                    chunk = []
+                    for row in reader:
+                        chunk.append((row + [None] * width)[:width])
+                        if len(chunk) >= chunk_rows:
+                            yield _frame(chunk, columns, url)
+                            chunk = []
+                    if chunk:
+                        yield _frame(chunk, columns, url)
 
     return files.mapInPandas(parse, schema)
 
 
-def _csv_rows(body: str, width: int, header: bool) -> list[list[str | None]]:
-    """CSV records of one file; an unquoted empty field is NULL, ``""`` is empty text."""
-    reader = csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL,
-                        doublequote=True)
-    rows = list(reader)[1 if header else 0:]
-    return [(row + [None] * width)[:width] for row in rows]
+def _frame(rows: list[list[str | None]], columns: list[str], url: str) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=columns, dtype=object)
+    frame["source_url"] = url
+    return frame
 
 
 def json_body(df: DataFrame, body_col: str, schema) -> DataFrame:
