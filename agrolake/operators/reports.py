@@ -155,3 +155,52 @@ def top_k_arrivals(prices: DataFrame, k: int = 20, threshold: int = 100) -> Data
     w = Window.orderBy(F.col("arrival_in_tonnes").desc(), F.col("product_name").asc_nulls_first())
     return top.select(F.row_number().over(w).cast("int").alias("arrival_rank"),
                       "product_name", "arrival_in_tonnes")
+
+
+def typed_modal_rows(prices: DataFrame) -> DataFrame:
+    """Market, product, valid pricing day and typed modal price of each row."""
+    return prices.select("market_name", "product_name",
+                         parse_pricing_date("date_of_pricing").alias("date_of_pricing"),
+                         parse_decimal("modal_price", "decimal(36,2)").alias("modal_price"))
+
+
+def market_price_volatility(prices: DataFrame) -> DataFrame:
+    """Spread of modal prices per market, product and month of the pricing day.
+
+    Rows without a valid day are left out; the spread statistics use the
+    rows with a modal price. The standard deviation is the sample one
+    (NULL below two prices), rounded to 4 places.
+    """
+    rows = typed_modal_rows(prices).where(F.col("date_of_pricing").isNotNull())
+    return (rows.groupBy("market_name", "product_name",
+                         F.year("date_of_pricing").alias("year"),
+                         F.month("date_of_pricing").alias("month"))
+            .agg(F.count(F.lit(1)).alias("price_rows"),
+                 F.count("modal_price").alias("priced_rows"),
+                 F.min("modal_price").alias("lowest_modal_price"),
+                 F.max("modal_price").alias("highest_modal_price"),
+                 F.round(F.stddev_samp(F.col("modal_price").cast("double")), 4)
+                 .alias("modal_price_stddev")))
+
+
+def modal_price_trend(prices: DataFrame, days: int = 7) -> DataFrame:
+    """Daily mean modal price per market and product, with its trailing mean.
+
+    Rows are first reduced to one per market, product and day (sum and
+    count), so the window runs over at most one row per calendar day of a
+    group, however many price rows a hot market carries. The trailing mean
+    weighs every price row of the last ``days`` calendar days equally.
+    """
+    daily = (typed_modal_rows(prices)
+             .where(F.col("date_of_pricing").isNotNull() & F.col("modal_price").isNotNull())
+             .groupBy("market_name", "product_name", "date_of_pricing")
+             .agg(F.sum(F.col("modal_price").cast("double")).alias("s"),
+                  F.count(F.lit(1)).alias("n")))
+    day_number = F.unix_date("date_of_pricing")
+    w = (Window.partitionBy("market_name", "product_name").orderBy(day_number)
+         .rangeBetween(-(days - 1), 0))
+    return daily.select(
+        "market_name", "product_name", "date_of_pricing",
+        F.col("n").alias("daily_rows"),
+        F.round(F.col("s") / F.col("n"), 4).alias("daily_mean_modal_price"),
+        F.round(F.sum("s").over(w) / F.sum("n").over(w), 4).alias("trailing_mean_modal_price"))

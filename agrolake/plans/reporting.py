@@ -270,3 +270,36 @@ SELECT CAST(row_number() OVER (ORDER BY arrival_in_tonnes DESC, product_name NUL
 FROM (SELECT product_name, state_name, {SQL_TONNES} AS arrival_in_tonnes FROM price_reports)
 WHERE arrival_in_tonnes > 100 AND state_name = {BUSIEST_STATE_SQL}
 ORDER BY arrival_in_tonnes DESC, product_name NULLS FIRST LIMIT 20"""
+
+
+def market_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of modal prices per market, product and month."""
+    return reports.market_price_volatility(price_reports(spark, data_dir))
+
+
+MARKET_PRICE_VOLATILITY_SQL = f"""
+SELECT market_name, product_name, CAST(year(date_of_pricing) AS INTEGER) AS year,
+       CAST(month(date_of_pricing) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS price_rows,
+       CAST(count(modal_price) AS BIGINT) AS priced_rows,
+       min(modal_price) AS lowest_modal_price, max(modal_price) AS highest_modal_price,
+       round(stddev_samp(CAST(modal_price AS DOUBLE)), 4) AS modal_price_stddev
+FROM ({TYPED_PRICES}) WHERE date_of_pricing IS NOT NULL
+GROUP BY ALL"""
+
+
+def modal_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean modal price per market and product, with its 7-day trailing mean."""
+    return reports.modal_price_trend(price_reports(spark, data_dir), 7)
+
+
+MODAL_PRICE_TREND_SQL = f"""
+WITH d AS (SELECT market_name, product_name, date_of_pricing,
+                  sum(CAST(modal_price AS DOUBLE)) AS s, count(*) AS n
+           FROM ({TYPED_PRICES})
+           WHERE date_of_pricing IS NOT NULL AND modal_price IS NOT NULL
+           GROUP BY ALL)
+SELECT market_name, product_name, date_of_pricing, CAST(n AS BIGINT) AS daily_rows,
+       round(s / n, 4) AS daily_mean_modal_price,
+       round(sum(s) OVER w / sum(n) OVER w, 4) AS trailing_mean_modal_price
+FROM d WINDOW w AS (PARTITION BY market_name, product_name ORDER BY date_of_pricing
+                    RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""

@@ -32,6 +32,9 @@ CASES = [
      reporting.FILTER_HIGH_ARRIVALS_SQL),
     ("filter_boolean_prices", reporting.filter_boolean_prices,
      reporting.FILTER_BOOLEAN_PRICES_SQL),
+    ("market_price_volatility", reporting.market_price_volatility,
+     reporting.MARKET_PRICE_VOLATILITY_SQL),
+    ("modal_price_trend", reporting.modal_price_trend, reporting.MODAL_PRICE_TREND_SQL),
 ]
 
 
