@@ -60,11 +60,13 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[st
     """Merge ``changes`` into the bucketed table at ``path`` with ``reduce``.
 
     ``reduce(rows, group_keys)`` maps stored rows plus changes to one row per
-    group key; the group keys are the bucket followed by ``keys``. Rows are
-    shuffled once, by bucket: that shuffle serves the reduction and leaves
-    each bucket in one task, so every bucket is written as one file. Only
-    the touched buckets are read and rewritten. Choose ``buckets`` so that
-    a bucket holds a file-sized share of the table.
+    group key; the group keys are the bucket followed by ``keys``. The
+    reduction aggregates partially before its shuffle, so a key repeated in
+    a large share of the changes collapses where it is read. The reduced rows
+    (one per key, spread evenly by the hash) are then rebalanced by bucket,
+    which writes few files per bucket. Only the touched buckets are read and
+    rewritten. Choose ``buckets`` so that a bucket holds a file-sized share
+    of the table.
     """
     if tables.is_complete(spark, _staging(path)):
         _publish(spark, path)
@@ -80,7 +82,7 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[st
         combined = stored.unionByName(changes)
     else:
         combined = changes
-    merged = reduce(combined.repartition(BUCKET), [BUCKET, *keys])
+    merged = reduce(combined, [BUCKET, *keys]).hint("rebalance", BUCKET)
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(_staging(path))
     changes.unpersist()
     _publish(spark, path)
