@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from agrolake.operators import quality, reports
 from agrolake.plans.sql_parts import (SQL_DATE, SQL_MAX, SQL_MIN, SQL_MODAL, SQL_TONNES,
                                       TYPED_PRICES)
+from agrolake.functions.parsing import PLAIN_DECIMAL
 from agrolake.session import new_work_dir
-from agrolake.sources.datasets import price_reports
+from agrolake.sources import catalog
+from agrolake.sources.datasets import price_reports, table_path
 
 BRONZE_COLS = ("date_of_pricing, row_id, state_name, market_name, productgroup_name, "
                "product_name, variety, origin, arrival_in_tonnes, minimum_price, "
@@ -28,12 +30,30 @@ ORDER BY total_arrivals_in_kilograms DESC NULLS LAST, state_name NULLS FIRST,
          product_name NULLS FIRST"""
 
 
+# The SQL form of the ranking; the price rows are bound as a table argument.
+ARRIVALS_TONNES_QUERY = """
+SELECT state_name, product_name,
+       CAST(sum(CASE WHEN trim(arrival_in_tonnes) RLIKE :plain_decimal
+                     THEN try_cast(trim(arrival_in_tonnes) AS DECIMAL(18,2)) END)
+            AS DECIMAL(28,2)) AS total_arrival_in_tonnes
+FROM IDENTIFIER(:prices)
+GROUP BY state_name, product_name"""
+
+
 def arrivals_ranking_tonnes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total arrivals in tonnes per state and product, stored as a table."""
-    ranking = reports.arrivals_ranking(price_reports(spark, data_dir), in_kilograms=False)
-    path = f"{new_work_dir(spark, 'arrivals_ranking_tonnes')}/ranking"
-    ranking.write.parquet(path)
-    stored = spark.read.parquet(path)
+    """Total arrivals in tonnes per state and product, in SQL, stored as a table.
+
+    The landed price rows are declared as an external table, the ranking is
+    materialized with CREATE TABLE AS SELECT, and the stored table is
+    returned largest first.
+    """
+    work = new_work_dir(spark, "arrivals_ranking_tonnes")
+    suffix = work.rsplit("-", 1)[-1]
+    prices = f"price_reports_{suffix}"
+    catalog.external_table(spark, prices, table_path(data_dir, "price_reports"))
+    stored = catalog.table_as_select(
+        spark, f"arrivals_tonnes_{suffix}", f"{work}/ranking", ARRIVALS_TONNES_QUERY,
+        args={"prices": prices, "plain_decimal": PLAIN_DECIMAL})
     return stored.orderBy(stored["total_arrival_in_tonnes"].desc_nulls_last(),
                           stored["state_name"].asc_nulls_first(),
                           stored["product_name"].asc_nulls_first())
