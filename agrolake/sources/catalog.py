@@ -26,6 +26,9 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     if options:
         opts = "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ") "
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols}USING {fmt} {opts}LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        # Partitions written since the last call become visible.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)
 
 
