@@ -71,7 +71,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would).
 
     Only the operators that run Python on executors need it. The zip is
-    built once per Spark application, in the shared work root.
+    built once per Spark application on the driver, which serves it to the
+    executors; no executor reads the driver's folder.
     """
     import os
     import shutil
@@ -80,8 +81,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles").replace("file:", "")
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="agrolake-pyfiles-")
     archive = shutil.make_archive(f"{target}/agrolake", "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="agrolake")
     sc.addPyFile(archive)
