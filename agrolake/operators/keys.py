@@ -26,11 +26,14 @@ def assign_dense_keys(members: DataFrame, order_cols: list[str], key_col: str,
     """
     spark = members.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges; merged ranges stay contiguous, so the numbering holds.
+    ranged = (members.repartitionByRange(partitions, *order) if partitions
+              else members.repartitionByRange(*order))
     # Materialized so that the layout the counts describe is the one numbered,
     # even if an executor is lost and a stage recomputed.
-    ranged = (members.repartitionByRange(max(1, n), *order)
+    ranged = (ranged
               .withColumn(_PART, F.spark_partition_id())
               .checkpoint(eager=True))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

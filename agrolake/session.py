@@ -18,13 +18,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "agrolake",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session configured the way the library expects to be run."""
+    """A session configured the way the library expects to be run.
+
+    Shuffles start at ``shuffle_partitions`` and adaptive execution merges
+    them toward 128 MB each and splits skewed join partitions. On a cluster,
+    start wide (a few times the total cores) so the largest stage fits.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -34,8 +34,12 @@ def source_path(spark: SparkSession, path: str) -> str:
 
 
 def event_stream(spark: SparkSession, path: str, fmt: str = "json",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New event files under ``path``, read with the declared event schema."""
+                 max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """New event files under ``path``, read with the declared event schema.
+
+    A backlog is drained in micro-batches of at most ``max_files_per_trigger``
+    files, which bounds the state and merge work of each batch.
+    """
     reader = spark.readStream.schema(EVENT_SCHEMA).format(fmt)
     if fmt == "json":
         reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
