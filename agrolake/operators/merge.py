@@ -77,12 +77,15 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[st
     if not touched:
         changes.unpersist()
         return
-    if tables.path_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        combined = stored.unionByName(changes)
-    else:
-        combined = changes
-    merged = reduce(combined, [BUCKET, *keys]).hint("rebalance", BUCKET)
+    if not tables.path_exists(spark, path):
+        # A first write has no stored rows to lose: a retry rebuilds it from
+        # the changes alone, so no staging copy is needed.
+        merged = reduce(changes, [BUCKET, *keys]).hint("rebalance", BUCKET)
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        changes.unpersist()
+        return
+    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    merged = reduce(stored.unionByName(changes), [BUCKET, *keys]).hint("rebalance", BUCKET)
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(_staging(path))
     changes.unpersist()
     _publish(spark, path)
