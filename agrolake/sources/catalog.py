@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 LAYERS = ("bronze", "silver", "gold", "processrunlogs")
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal holding ``value`` exactly (quotes, backslashes, control chars)."""
+    out = []
+    for ch in value:
+        if ch in ("\\", "'"):
+            out.append("\\" + ch)
+        elif ord(ch) < 32:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
 def create_layers(spark: SparkSession, prefix: str = "") -> None:
     """One schema per layer (``bronze``, ``silver``, ``gold``, ``processrunlogs``)."""
     for layer in LAYERS:
@@ -24,8 +37,10 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     cols = f"({ddl}) " if ddl else ""
     opts = ""
     if options:
-        opts = "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ") "
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols}USING {fmt} {opts}LOCATION '{path}'")
+        opts = ("OPTIONS (" + ", ".join(f"{sql_string(k)} {sql_string(v)}"
+                                        for k, v in options.items()) + ") ")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols}USING {fmt} {opts}"
+              f"LOCATION {sql_string(path)}")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         # Partitions written since the last call become visible.
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
