@@ -46,17 +46,33 @@ def _staging(path: str) -> str:
     return f"{path.rstrip('/')}.staging"
 
 
+def bucket_column(buckets: int) -> str:
+    """The partition column of a table with ``buckets`` buckets; the name carries the count."""
+    return f"{BUCKET}_of_{buckets}"
+
+
+def stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count an existing merged table was created with."""
+    if not tables.path_exists(spark, path):
+        return None
+    for name in spark.read.parquet(path).columns:
+        if name.startswith(f"{BUCKET}_of_"):
+            return int(name.rsplit("_", 1)[-1])
+    raise ValueError(f"{path} is not a bucketed merge table")
+
+
 def _publish(spark: SparkSession, path: str) -> None:
     staged = spark.read.parquet(_staging(path))
+    column = next(c for c in staged.columns if c.startswith(f"{BUCKET}_of_"))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+     .partitionBy(column).parquet(path))
     fs, marker = tables._fs(spark, f"{_staging(path)}/{tables.SUCCESS_MARKER}")
     fs.delete(marker, False)
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[str],
                reduce: Callable[[DataFrame, list[str]], DataFrame],
-               buckets: int = DEFAULT_BUCKETS) -> None:
+               buckets: int | None = None) -> None:
     """Merge ``changes`` into the bucketed table at ``path`` with ``reduce``.
 
     ``reduce(rows, group_keys)`` maps stored rows plus changes to one row per
@@ -65,28 +81,38 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[st
     a large share of the changes collapses where it is read. The reduced rows
     (one per key, spread evenly by the hash) are then rebalanced by bucket,
     which writes few files per bucket. Only the touched buckets are read and
-    rewritten. Choose ``buckets`` so that a bucket holds a file-sized share
-    of the table.
+    rewritten.
+
+    A table keeps the bucket count it was created with (its partition column
+    is named after it), so a key always hashes to the same bucket. A new
+    table gets ``buckets``, or one bucket per input split of its first
+    changes and at least ``DEFAULT_BUCKETS``.
     """
     if tables.is_complete(spark, _staging(path)):
         _publish(spark, path)
+    existing = stored_buckets(spark, path)
+    if existing is not None:
+        buckets = existing
+    elif buckets is None:
+        buckets = max(DEFAULT_BUCKETS, changes.rdd.getNumPartitions())
+    column = bucket_column(buckets)
     # Kept for the two passes below (touched buckets, then the merge).
-    changes = changes.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
+    changes = changes.withColumn(column, key_bucket(keys, buckets)).persist()
     # At most ``buckets`` small values come back to the driver.
-    touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+    touched = [r[0] for r in changes.select(column).distinct().collect()]
     if not touched:
         changes.unpersist()
         return
-    if not tables.path_exists(spark, path):
+    if existing is None:
         # A first write has no stored rows to lose: a retry rebuilds it from
         # the changes alone, so no staging copy is needed.
-        merged = reduce(changes, [BUCKET, *keys]).hint("rebalance", BUCKET)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        merged = reduce(changes, [column, *keys]).hint("rebalance", column)
+        merged.write.mode("overwrite").partitionBy(column).parquet(path)
         changes.unpersist()
         return
-    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = reduce(stored.unionByName(changes), [BUCKET, *keys]).hint("rebalance", BUCKET)
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(_staging(path))
+    stored = spark.read.parquet(path).where(F.col(column).isin(touched))
+    merged = reduce(stored.unionByName(changes), [column, *keys]).hint("rebalance", column)
+    merged.write.mode("overwrite").partitionBy(column).parquet(_staging(path))
     changes.unpersist()
     _publish(spark, path)
 

@@ -75,6 +75,19 @@ def test_upserts_batch_by_batch_equal_all_at_once_and_replays_change_nothing(spa
         spark_rows(merge.read_merged(spark, at_once, cols))
 
 
+def test_a_table_keeps_its_bucket_count(spark, odd_dir):
+    prices = _first_batches(spark, odd_dir, 20)
+    path = f"{new_work_dir(spark, 'bucket-test')}/t"
+    history.upsert_prices(spark, path, prices)
+    count = merge.stored_buckets(spark, path)
+    rows = merge.read_merged(spark, path, history.SILVER_COLUMNS).count()
+    # A later merge asking for another count still uses the table's own.
+    merge.merge_into(spark, path, spark.read.parquet(path).drop(merge.bucket_column(count)),
+                     history.UPSERT_KEYS, history.upsert_reduce, buckets=count + 5)
+    assert merge.stored_buckets(spark, path) == count
+    assert merge.read_merged(spark, path, history.SILVER_COLUMNS).count() == rows
+
+
 def test_interrupted_publish_is_finished_by_the_next_merge(spark, odd_dir):
     prices = _first_batches(spark, odd_dir, 20)
     path = f"{new_work_dir(spark, 'publish-test')}/t"
@@ -82,7 +95,8 @@ def test_interrupted_publish_is_finished_by_the_next_merge(spark, odd_dir):
     expected = spark_rows(merge.read_merged(spark, path, history.SILVER_COLUMNS))
     # A finished staging copy whose publish never ran: the next merge publishes it first.
     staged = spark.read.parquet(path)
-    staged.write.mode("overwrite").partitionBy(merge.BUCKET).parquet(f"{path}.staging")
+    column = merge.bucket_column(merge.stored_buckets(spark, path))
+    staged.write.mode("overwrite").partitionBy(column).parquet(f"{path}.staging")
     history.upsert_prices(spark, path, prices.limit(0))
     assert spark_rows(merge.read_merged(spark, path, history.SILVER_COLUMNS)) == expected
 
