@@ -137,3 +137,20 @@ def test_grouped_reports_ignore_partitioning(spark, odd_dir):
     a = Counter(map(tuple, reports.arrivals_ranking(prices).collect()))
     b = Counter(map(tuple, reports.arrivals_ranking(prices.repartition(13)).collect()))
     assert a == b
+
+
+def test_landing_daily_files_twice_adds_nothing(spark, odd_dir):
+    from agrolake.schemas import BRONZE_SCHEMA
+    from agrolake.sources import files
+
+    lake = loads.Lakehouse(spark, new_work_dir(spark, "landing-test"))
+    target = f"{lake.root}/bronze"
+    prices = price_reports(spark, odd_dir)
+    loads.ingest_files(lake, prices, target)
+    landed = files.read_csv(spark, target, BRONZE_SCHEMA).count()
+    logged = lake.read_log().count()
+    days = prices.select(loads.file_day("source_file_load_date")).distinct().count()
+    assert landed == prices.count() and logged == days
+    loads.ingest_files(lake, prices, target)
+    assert files.read_csv(spark, target, BRONZE_SCHEMA).count() == landed
+    assert lake.read_log().count() == logged
