@@ -132,7 +132,9 @@ def load_date_dimension(lake: Lakehouse, prices: DataFrame, now: datetime = DEFA
     """Replace the calendar and report valid pricing days it does not cover."""
     cal = dimensions.date_dimension(lake.spark, start, end, now)
     published = tables.replace_table(lake.spark, cal, lake.date_dim)
-    days = prices.select(parse_loose_date("date_of_pricing").alias("pricing_day"))
+    # Distinct texts first: a partial aggregate, then only those are parsed.
+    days = (prices.select("date_of_pricing").distinct()
+            .select(parse_loose_date("date_of_pricing").alias("pricing_day")))
     outside = (days.where((F.col("pricing_day") < F.lit(start))
                           | (F.col("pricing_day") > F.lit(end))).distinct())
     outside.write.mode("overwrite").parquet(f"{lake.reports}/days_outside_calendar")
