@@ -26,8 +26,9 @@ def product_groups_per_batch(prices: DataFrame) -> DataFrame:
     return dimensions.batch_attribute(prices, "product_name", "productgroup_name", BATCH)
 
 
-def _log_batches(per_batch: DataFrame, process: str, log_path: str) -> None:
-    batches = per_batch.select(F.col(BATCH).alias("processed_table_datetime")).distinct()
+def _log_batches(prices: DataFrame, process: str, log_path: str) -> None:
+    """One ``Completed`` row per load batch applied."""
+    batches = prices.select(F.col(BATCH).alias("processed_table_datetime")).distinct()
     runlog.append_log(batches.select(
         F.lit(process).alias("process_name"),
         F.lit(None).cast("date").alias("processed_file_table_date"),
@@ -38,11 +39,12 @@ def _log_batches(per_batch: DataFrame, process: str, log_path: str) -> None:
 def scd_type1_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current group of each product name after every load batch, in order."""
     work = new_work_dir(spark, "scd_type1_product")
-    per_batch = product_groups_per_batch(price_reports(spark, data_dir))
+    prices = price_reports(spark, data_dir)
+    per_batch = product_groups_per_batch(prices)
     dim = dimensions.scd_type1_history(per_batch, "product_name", "productgroup_name",
                                        "product_id", BATCH)
     published = tables.replace_table(spark, dim, f"{work}/dim_product_scd1")
-    _log_batches(per_batch, SCD1_PROCESS, f"{work}/run_log")
+    _log_batches(prices, SCD1_PROCESS, f"{work}/run_log")
     return published
 
 
@@ -70,11 +72,12 @@ FROM f"""
 def scd_type2_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full history of each product name's group as versions with validity."""
     work = new_work_dir(spark, "scd_type2_product")
-    per_batch = product_groups_per_batch(price_reports(spark, data_dir))
+    prices = price_reports(spark, data_dir)
+    per_batch = product_groups_per_batch(prices)
     dim = dimensions.scd_type2_history(per_batch, "product_name", "productgroup_name",
                                        "product_id", BATCH)
     published = tables.replace_table(spark, dim, f"{work}/dim_product_scd2")
-    _log_batches(per_batch, SCD2_PROCESS, f"{work}/run_log")
+    _log_batches(prices, SCD2_PROCESS, f"{work}/run_log")
     return published
 
 
