@@ -53,3 +53,32 @@ def test_features_never_pair_rows_without_keys(spark, odd_dir):
     text = plan(features)
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_keyed_merge_reduces_before_its_shuffle_and_survives_a_hot_key(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from agrolake.operators import merge
+    from agrolake.schemas import EVENT_SCHEMA
+    from agrolake.session import new_work_dir
+    from agrolake.streaming import events
+
+    base = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Key 0 carries a third of the rows, each a new version.
+    rows = [(1.0, base, "M", 2.0, 1.0, float(i), "O", "G", "P", 0 if i % 3 == 0 else i, "S", "V",
+             base + timedelta(minutes=i)) for i in range(3000)]
+    changes = spark.createDataFrame(rows, EVENT_SCHEMA)
+    column = merge.bucket_column(8)
+    reduced = events.changes_reduce(
+        changes.withColumn(column, merge.key_bucket(events.EVENT_KEYS, 8)),
+        [column, *events.EVENT_KEYS])
+    text = plan(reduced)
+    tree = text.split("\n\n")[0].splitlines()
+    exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
+    assert any("Aggregate" in line for line in tree[exchange + 1:])
+    assert "partial_max" in text
+    path = f"{new_work_dir(spark, 'hot-key-test')}/t"
+    merge.merge_into(spark, path, changes, events.EVENT_KEYS, events.changes_reduce)
+    hot = events.read_target(spark, path).where("row_id = 0").collect()
+    assert len(hot) == 1 and hot[0].modal_price == 2997.0
+    assert events.read_target(spark, path).count() == 1 + 2000
