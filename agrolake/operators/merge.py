@@ -96,18 +96,20 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[st
     elif buckets is None:
         buckets = max(DEFAULT_BUCKETS, changes.rdd.getNumPartitions())
     column = bucket_column(buckets)
-    # Kept for the two passes below (touched buckets, then the merge).
-    changes = changes.withColumn(column, key_bucket(keys, buckets)).persist()
-    # At most ``buckets`` small values come back to the driver.
-    touched = [r[0] for r in changes.select(column).distinct().collect()]
-    if not touched:
-        changes.unpersist()
-        return
+    changes = changes.withColumn(column, key_bucket(keys, buckets))
     if existing is None:
         # A first write has no stored rows to lose: a retry rebuilds it from
         # the changes alone, so no staging copy is needed.
+        if changes.isEmpty():
+            return
         merged = reduce(changes, [column, *keys]).hint("rebalance", column)
         merged.write.mode("overwrite").partitionBy(column).parquet(path)
+        return
+    # Kept for the two passes below (touched buckets, then the merge).
+    changes = changes.persist()
+    # At most ``buckets`` small values come back to the driver.
+    touched = [r[0] for r in changes.select(column).distinct().collect()]
+    if not touched:
         changes.unpersist()
         return
     stored = spark.read.parquet(path).where(F.col(column).isin(touched))
