@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from agrolake.llm.decontamination import benchmark_leaks
 from agrolake.llm.jaccard_join import ngram_jaccard_groups
 from agrolake.llm.packing import pack_documents
+from agrolake.llm.secrets import find_secrets
 from agrolake.llm.tokens import default_tokenizer
+from agrolake.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +28,33 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = pack_documents(spark, _table(spark, data_dir, "documents"), default_tokenizer())
     return packed.selectExpr("id AS doc_id", "int(piece) AS piece", "start", "length", "crc32(tokens) AS ids_crc32",
                              "sequence AS sequence_id", "offset")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document belongs to the fourth of ids whose labels are never learned from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = train_toxicity(spark, docs, _table(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(spark, docs, model).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "offending")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its credentials; a document counts as a repository, its source as the owner."""
+    found = find_secrets(spark, _table(spark, data_dir, "documents"))
+    joined = "array_join(transform({}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+    return found.selectExpr(
+        "id AS doc_id", *[f"bigint(size(filter(findings, f -> f.kind = '{kind}'))) AS n_{kind}" for kind in ("assign", "access", "hex")],
+        f"sha2({joined.format("filter(findings, f -> f.kind != 'key')")}, 256) AS base_sha256",
+        f"{joined.format('findings')} AS spans", "size(filter(findings, f -> f.live)) AS n_live")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    leaks = benchmark_leaks(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.withColumnsRenamed({"id": "doc_id", "item": "item_id"})

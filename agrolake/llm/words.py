@@ -66,7 +66,7 @@ class Words:
 
     ``hashes``, ``starts`` and ``ends`` (byte positions in ``data``) have one entry per word;
     ``first[i]:first[i + 1]`` are the words of text ``i``, whose bytes are
-    ``data[offsets[i]:offsets[i + 1]]``.
+    ``data[offsets[i]:offsets[i + 1]]``. ``sums`` are running hash sums over the bytes.
     """
 
     data: np.ndarray
@@ -75,6 +75,13 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word; a shorter word's end is its own."""
+        stops = np.minimum(self.starts + size, self.ends)
+        return mix((self.sums[stops] - self.sums[self.starts]) * _power_tables(len(self.data))[1][self.starts]
+                   + np.uint64(size))
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -106,7 +113,8 @@ def words_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACED)
     data = LOWER[data]
     if not size:
         none = np.empty(0, np.int64)
-        return Words(data, offsets, none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64))
+        return Words(data, offsets, none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64),
+                     np.zeros(1, np.uint64))
     word = inside[data]
     begins, closes = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
@@ -120,7 +128,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACED)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:size], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets), sums)
 
 
 def shingles_of(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
