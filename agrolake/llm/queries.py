@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from agrolake.llm.decontamination import benchmark_leaks
 from agrolake.llm.jaccard_join import ngram_jaccard_groups
+from agrolake.llm.licenses import license_spans
 from agrolake.llm.packing import pack_documents
 from agrolake.llm.secrets import find_secrets
 from agrolake.llm.tokens import default_tokenizer
 from agrolake.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from agrolake.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +60,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     leaks = benchmark_leaks(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return leaks.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license names and notices, with the places of the names in words."""
+    names = "filter(spans, s -> s.phrase)"
+    labels = "array_join(array_sort(array_distinct(transform({}, s -> s.label))), ',')"
+    return license_spans(spark, _table(spark, data_dir, "documents")).selectExpr(
+        "id AS doc_id", "n_words", f"bigint(size({names})) AS n_base",
+        f"bigint(array_min(transform({names}, s -> s.first))) AS first_word",
+        f"bigint(array_max(transform({names}, s -> s.first))) AS last_word",
+        f"{labels.format(names)} AS base_labels", f"{labels.format('spans')} AS labels",
+        "coalesce(array_max(transform(spans, s -> s.score)), 0D) AS score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back from them."""
+    pages = read_archives(spark, write_archives(spark, _table(spark, data_dir, "pages")))
+    return pages.selectExpr("page_id", "payload_bytes", "payload_digest", "kind AS record_type", "refers_to")
