@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agrolake.llm.decontamination import benchmark_leaks
 from agrolake.llm.jaccard_join import ngram_jaccard_groups
 from agrolake.llm.licenses import license_spans
+from agrolake.llm.nearest import nearest_neighbours
 from agrolake.llm.packing import pack_documents
 from agrolake.llm.secrets import find_secrets
 from agrolake.llm.tokens import default_tokenizer
@@ -78,3 +79,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back from them."""
     pages = read_archives(spark, write_archives(spark, _table(spark, data_dir, "pages")))
     return pages.selectExpr("page_id", "payload_bytes", "payload_digest", "kind AS record_type", "refers_to")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(spark, vectors, vectors.where("vec_id % 20 = 0")).withColumnRenamed("id", "vec_id")
