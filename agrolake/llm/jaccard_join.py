@@ -61,7 +61,7 @@ def profile_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return map_batches(docs, profile, "id long, size long, same binary, lists array<long>")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, work: WorkTables, width: int, similarity: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, docs: DataFrame, work: WorkTables, width: int, similarity: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets reach the similarity."""
     pairs = work.keep(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -105,7 +105,14 @@ def _short_list_pairs(sets: DataFrame, groups: DataFrame, work: WorkTables, simi
              .where(F.size("shared") >= needed)
              .select("id", "size", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("p"))
              .select("id", "size", "p.list"))
-    short = work.keep(short, "short")
+    return cross_pairs(work.keep(short, "short"), groups, work, similarity)
+
+
+def cross_pairs(short: DataFrame, groups: DataFrame, work: WorkTables, similarity: int) -> DataFrame:
+    """Pairs of ids in the same list (``id``, ``size``, ``list``) whose groups differ and whose sizes allow a link.
+
+    A list's largest group is paired with the others only, never within itself.
+    """
     short = work.keep(short.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
                       .select("id", "size", "list", F.coalesce("component", "id").alias("part")), "parts")
     parts = short.groupBy("list", "part").agg(F.count("*").alias("n"))
@@ -138,9 +145,9 @@ def ngram_jaccard_groups(spark: SparkSession, docs: DataFrame, id_column: str =
     profile = work.keep(profile_sets(docs, width), "profile")
     sets = work.keep(profile.where("size > 0").groupBy("same").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("lists").alias("lists")), "sets")
-    near = _linked(_hub_pairs(sets, work), docs, work, width, similarity)
+    near = linked_pairs(_hub_pairs(sets, work), docs, work, width, similarity)
     groups = work.keep(connected_components(near, work), "groups")
-    rest = _linked(_short_list_pairs(sets, groups, work, similarity), docs, work, width, similarity)
+    rest = linked_pairs(_short_list_pairs(sets, groups, work, similarity), docs, work, width, similarity)
     groups = work.keep(connected_components(near.union(rest), work), "groups")
     named = work.keep(sets.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                       .select("same", F.coalesce("component", "id").alias("component")), "named")

@@ -10,6 +10,7 @@ from agrolake.llm.jaccard_join import ngram_jaccard_groups
 from agrolake.llm.licenses import license_spans
 from agrolake.llm.nearest import nearest_neighbours
 from agrolake.llm.packing import pack_documents
+from agrolake.llm.paragraphs import repeated_paragraphs
 from agrolake.llm.secrets import find_secrets
 from agrolake.llm.tokens import default_tokenizer
 from agrolake.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
@@ -85,3 +86,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(spark, vectors, vectors.where("vec_id % 20 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs that repeat across documents, and which copy to keep."""
+    found = repeated_paragraphs(spark, _table(spark, data_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "component": "first_doc_id"})
