@@ -11,6 +11,7 @@ from agrolake.llm.licenses import license_spans
 from agrolake.llm.nearest import nearest_neighbours
 from agrolake.llm.packing import pack_documents
 from agrolake.llm.paragraphs import repeated_paragraphs
+from agrolake.llm.privacy import KINDS, sanitise_documents
 from agrolake.llm.secrets import find_secrets
 from agrolake.llm.tokens import default_tokenizer
 from agrolake.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
@@ -92,3 +93,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs that repeat across documents, and which copy to keep."""
     found = repeated_paragraphs(spark, _table(spark, data_dir, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "component": "first_doc_id"})
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that disclose it."""
+    found = sanitise_documents(spark, _table(spark, data_dir, "documents"))
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    base = "filter(spans, s -> s.kind NOT IN ('general', 'removed'))"
+    return found.selectExpr(
+        "id AS doc_id", *[f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS],
+        f"sha2({joined.format(base)}, 256) AS base_sha256", f"{joined.format('spans')} AS spans")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agrolake.llm.spans import replaced
 from agrolake.llm.storage import WorkTables
 
 #: A value held by at least so many owners is a public example.
@@ -103,13 +104,5 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[secret]",
     joined = docs.join(spans.select(F.col("id").alias("__id"), F.col("cuts").alias(cuts)),
                        F.col(id_column).cast("long") == F.col("__id"), "left")
     text = F.col(text_column)
-    replaced = F.aggregate(
-        cuts, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-        lambda done, cut: F.struct(
-            F.when(cut["start"] < done["at"], done["text"]).otherwise(F.concat(
-                done["text"], F.substring(text, (done["at"] + 1).cast("int"), (cut["start"] - done["at"]).cast("int")),
-                F.lit(mark))).alias("text"),
-            F.greatest(cut["end"], done["at"]).alias("at")),
-        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return joined.withColumn(redacted, F.when(F.col(cuts).isNull() | text.isNull(), text).otherwise(replaced)).select(
+    return joined.withColumn(redacted, F.when(F.col(cuts).isNull() | text.isNull(), text).otherwise(replaced(text, F.col(cuts), lambda span: F.lit(mark)))).select(
         *[F.col(redacted).alias(c) if c == text_column else F.col(c) for c in docs.columns])
