@@ -2,12 +2,12 @@
 
 Two documents link when their sets of 5-word shingles reach a Jaccard similarity of 0.75. Each
 document is looked up in the inverted lists of its ``LISTS`` smallest shingle hashes, which is a
-fair draw from its set. The smallest hashes of the union of two linked sets are shared with a
-chance of 0.75 each, so a linked pair meets in at least ``NEEDED`` lists (it fails to with a
-chance below 1e-9, at exactly 0.75, and never for documents of up to ``LISTS`` shingles).
+fair draw from its set. Each of the smallest hashes of the union of two linked sets is shared with a
+chance of 0.75, so a linked pair meets in at least T lists. T depends on the size of the set; it
+is too high for a pair with a chance below 1e-9, and never for sets of up to 72 shingles.
 
-As in DivideSkip, a document merges only its short lists: it may leave out its ``NEEDED - 1``
-longest ones, since a partner found in ``NEEDED`` lists is still in one of the others. So a line
+As in DivideSkip, a document merges only its short lists: it may leave out its T - 1 longest
+ones, since a partner found in T lists is still in one of the others. So a line
 that half the corpus shares makes no candidates. Candidates are then probed by binary search
 in the whole sorted sets, which decides every link exactly.
 
@@ -19,10 +19,11 @@ far are searched in full. The result has a component for each document, not all
 from __future__ import annotations
 
 import hashlib
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolake.llm.components import connected_components
@@ -31,12 +32,11 @@ from agrolake.llm.words import shingles_of, text_slices, words_of
 
 WIDTH = 5
 SIMILARITY = 75
-LISTS = 40
-NEEDED = 12
+LISTS = 96
 
 _HUB_KEYS = (0, 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x5851F42D4C957F2D)
-_HUB_LISTS = 12
 _HUB_TRIES = 3
+_HUB_TURNS = 4
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -80,45 +80,41 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, work: WorkTables, width: int
     return work.keep(map_batches(both.select("a", "b", "left", "right"), probe, "a long, b long"), "linked")
 
 
-def _hub_pairs(sets: DataFrame, work: WorkTables) -> DataFrame:
-    """A few promising partners for each set: members that head several of its lists."""
-    posts = sets.select("id", F.explode(F.slice("lists", 1, _HUB_LISTS)).alias("list"))
-    heads = posts.groupBy("list").agg(
-        F.count("*").alias("n"),
-        *[F.min(F.col("id").bitwiseXOR(F.lit(k))).alias(f"h{i}") for i, k in enumerate(_HUB_KEYS)]).where("n > 1")
-    hubs = F.array_distinct(F.array(*[F.col(f"h{i}").bitwiseXOR(F.lit(k)) for i, k in enumerate(_HUB_KEYS)]))
-    heads = work.keep(heads.select("list", hubs.alias("hubs")), "heads")
-    tries = (posts.join(heads, "list").select("id", F.explode("hubs").alias("hub")).where("id != hub")
-             .groupBy("id", "hub").agg(F.count("*").alias("times")).where("times > 2"))
-    best = Window.partitionBy("id").orderBy(F.desc("times"), "hub")
-    return (tries.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= _HUB_TRIES)
-            .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
+def _mixed_lists(posts: DataFrame, groups: DataFrame | None, work: WorkTables) -> DataFrame:
+    """Members of the lists that hold several groups, with their group (``part``) and the list's largest (``main``)."""
+    if groups is None:
+        posts = posts.withColumn("part", F.col("id"))
+    else:
+        posts = posts.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
+            "id", "size", "list", F.coalesce("component", "id").alias("part"))
+    posts = work.keep(posts, "parts")
+    parts = posts.groupBy("list", "part").agg(F.count("*").alias("n"))
+    mixed = work.keep(parts.groupBy("list").agg(F.count("*").alias("parts"), F.max_by("part", "n").alias("main"))
+                      .where("parts > 1").select("list", "main"), "mixed")
+    return work.keep(posts.join(mixed, "list"), "members")
 
 
-def _short_list_pairs(sets: DataFrame, groups: DataFrame, work: WorkTables, similarity: int) -> DataFrame:
-    """All candidate pairs between sets of different groups."""
-    posts = sets.select("id", "size", F.explode("lists").alias("list"))
-    lengths = work.keep(posts.groupBy("list").agg(F.count("*").alias("n")).where("n > 1"), "lengths")
-    needed = F.least(F.lit(NEEDED), F.ceil(F.col("size") * similarity / 100)).cast("int")
-    short = (posts.join(lengths, "list").groupBy("id", "size")
-             .agg(F.sort_array(F.collect_list(F.struct("n", "list"))).alias("shared"))
-             .where(F.size("shared") >= needed)
-             .select("id", "size", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("p"))
-             .select("id", "size", "p.list"))
-    return cross_pairs(work.keep(short, "short"), groups, work, similarity)
+def _hub_pairs(members: DataFrame, turn: int, work: WorkTables) -> DataFrame:
+    """A few partners for each set outside its lists' main groups: those that head most of its lists.
 
+    Exclusive-or with a key, another one each turn, makes any member the smallest of its list.
+    """
+    keys = [k * (2 * turn + 1) & ((1 << 62) - 1) for k in _HUB_KEYS]
+    heads = members.groupBy("list").agg(*[
+        F.min(F.when(side, F.col("id").bitwiseXOR(F.lit(k)))).alias(f"{name}{i}")
+        for name, side in (("m", F.col("part") == F.col("main")), ("o", F.col("part") != F.col("main"))) for i, k in enumerate(keys)])
+    hubs = F.array_compact(F.array_distinct(F.array(*[F.col(f"{name}{i}").bitwiseXOR(F.lit(k))
+                                                      for name in "mo" for i, k in enumerate(keys)])))
+    heads = work.keep(heads.select("list", hubs.alias("hubs")), "heads")
+    tries = (members.where("part != main").select("id", "list").join(heads, "list").select("id", F.explode("hubs").alias("hub"))
+             .where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("times")))
+    best = Window.partitionBy("id").orderBy(F.desc("times"), F.xxhash64("id", "hub"))
+    return (tries.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= _HUB_TRIES)
+            .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
 
-def cross_pairs(short: DataFrame, groups: DataFrame, work: WorkTables, similarity: int) -> DataFrame:
-    """Pairs of ids in the same list (``id``, ``size``, ``list``) whose groups differ and whose sizes allow a link.
 
-    A list's largest group is paired with the others only, never within itself.
-    """
-    short = work.keep(short.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-                      .select("id", "size", "list", F.coalesce("component", "id").alias("part")), "parts")
-    parts = short.groupBy("list", "part").agg(F.count("*").alias("n"))
-    mixed = work.keep(parts.groupBy("list").agg(F.count("*").alias("parts"), F.max_by("part", "n").alias("main"))
-                      .where("parts > 1").select("list", "main"), "mixed")
-    members = work.keep(short.join(mixed, "list"), "members")
+def _cross_pairs(members: DataFrame, similarity: int) -> DataFrame:
+    """All pairs in a list whose groups differ and whose sizes allow a link."""
     others = members.where("part != main").select(
         "list", F.col("id").alias("x"), F.col("size").alias("x_size"), F.col("part").alias("x_part"))
     return (members.join(others, "list")
@@ -128,6 +124,62 @@ def cross_pairs(short: DataFrame, groups: DataFrame, work: WorkTables, similarit
             .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct())
 
 
+def link_groups(posts: DataFrame, texts: DataFrame, work: WorkTables, width: int, similarity: int) -> DataFrame:
+    """Components (``node``, ``component``) of all links between texts that share a list.
+
+    ``posts`` has ``id``, ``size`` and ``list``. In each turn, sets outside the largest group of a list try a few
+    hubs, so large groups of near copies come together with a few comparisons per member. Then all pairs
+    that are still in different groups are compared.
+    """
+    groups = None
+    for turn in range(_HUB_TURNS + 1):
+        members = _mixed_lists(posts, groups, work)
+        pairs = _hub_pairs(members, turn, work) if turn < _HUB_TURNS else _cross_pairs(members, similarity)
+        links = linked_pairs(pairs, texts, work, width, similarity)
+        if groups is not None:
+            links = links.union(groups.select("node", "component"))
+        groups = work.keep(connected_components(links, work), "groups")
+    return groups
+
+
+def lists_shared(size: int, similarity: int = SIMILARITY) -> int:
+    """T: in how many lists a set of ``size`` meets its linked partners, but for a chance of 1e-9.
+
+    The union has from ``size`` to ``size / similarity`` members, of which the ``LISTS`` smallest hashes are a draw.
+    """
+    least = size
+    for union in {size + (size * 100 // similarity - size) * part // 8 for part in range(9)}:
+        shared, drawn = -(-union * similarity // 100), min(LISTS, union)
+        total, below = comb(union, drawn), 0
+        for count in range(drawn + 1):
+            below += comb(shared, count) * comb(union - shared, drawn - count)
+            if below * 10 ** 9 > total:
+                least = min(least, max(count, 1))
+                break
+    return least
+
+
+def _needed(size: Column, similarity: int) -> Column:
+    """``lists_shared`` for each size, from 16 to 16 beyond the exact ones; very large sets share one value."""
+    exact = LISTS * similarity // 100
+    steps = F.array(*[F.lit(min(lists_shared(exact + 16 * step + end, similarity) for end in (1, 16))) for step in range(64)]
+                    + [F.lit(lists_shared(20_000, similarity))])
+    step = F.least(F.ceil((size - exact) / 16), F.lit(65)).cast("int")
+    return F.when(size <= exact, F.ceil(size * similarity / 100).cast("int")).otherwise(F.get(steps, step - 1))
+
+
+def _short_lists(sets: DataFrame, work: WorkTables, similarity: int) -> DataFrame:
+    """The lists that each set must search: all it shares with others, but for its longest ones."""
+    posts = sets.select("id", "size", F.explode("lists").alias("list"))
+    lengths = work.keep(posts.groupBy("list").agg(F.count("*").alias("n")).where("n > 1"), "lengths")
+    needed = _needed(F.col("size"), similarity)
+    return work.keep(
+        posts.join(lengths, "list").groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "list"))).alias("shared")).where(F.size("shared") >= needed)
+        .select("id", "size", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("p"))
+        .select("id", "size", "p.list"), "short")
+
+
 def ngram_jaccard_groups(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
                          text_column: str = "text", width: int = WIDTH, similarity: int = SIMILARITY) -> DataFrame:
     """Group documents by links of at least ``similarity`` percent: ``id``, ``n_shingles``, ``component``.
@@ -145,10 +197,9 @@ def ngram_jaccard_groups(spark: SparkSession, docs: DataFrame, id_column: str =
     profile = work.keep(profile_sets(docs, width), "profile")
     sets = work.keep(profile.where("size > 0").groupBy("same").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("lists").alias("lists")), "sets")
-    near = linked_pairs(_hub_pairs(sets, work), docs, work, width, similarity)
-    groups = work.keep(connected_components(near, work), "groups")
-    rest = linked_pairs(_short_list_pairs(sets, groups, work, similarity), docs, work, width, similarity)
-    groups = work.keep(connected_components(near.union(rest), work), "groups")
+    posts = _short_lists(sets, work, similarity)
+    texts = work.keep(docs.join(posts.select("id").distinct(), "id", "left_semi"), "texts")
+    groups = link_groups(posts, texts, work, width, similarity)
     named = work.keep(sets.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                       .select("same", F.coalesce("component", "id").alias("component")), "named")
     return profile.select("id", "size", "same").join(named, "same", "left").select(

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.llm.components import connected_components
-from agrolake.llm.jaccard_join import cross_pairs, linked_pairs
+from agrolake.llm.jaccard_join import link_groups
 from agrolake.llm.storage import WorkTables, documents_of
 from agrolake.llm.words import code_point_starts, mix, shingles_of, text_slices, words_of
 
@@ -77,19 +76,13 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH
     nodes = work.keep(units.groupBy("same").agg(F.min("id").alias("id"), F.first("size").alias("size"),
                                                 F.first("bands").alias("bands")), "nodes")
     posts = nodes.select("id", "size", F.explode("bands").alias("list"))
-    heads = work.keep(posts.groupBy("list").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
-                      .select("list", "head"), "heads")
-    posts = work.keep(posts.join(heads, "list"), "colliding")
+    shared = work.keep(posts.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list"), "shared")
+    posts = work.keep(posts.join(shared, "list"), "colliding")
     wanted = posts.select("id").distinct()
     places = units.join(wanted, "id", "left_semi").select(F.col("id").alias("unit"), "doc", "start", "end")
     texts = work.keep(docs.join(places, F.col("id") == F.col("doc")).select(
         F.col("unit").alias("id"), F.expr("substring(text, int(start) + 1, int(end - start))").alias("text")), "texts")
-    near = linked_pairs(posts.where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(),
-                        texts, work, width, similarity)
-    groups = work.keep(connected_components(near, work), "groups")
-    rest = linked_pairs(cross_pairs(posts.select("id", "size", "list"), groups, work, similarity),
-                        texts, work, width, similarity)
-    groups = work.keep(connected_components(near.union(rest), work), "groups")
+    groups = link_groups(posts.select("id", "size", "list"), texts, work, width, similarity)
     named = work.keep(nodes.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                       .select("same", F.coalesce("component", "id").alias("node")), "named")
     members = work.keep(units.select("doc", "start", "end", "same").join(named, "same"), "members")
