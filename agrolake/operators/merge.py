@@ -52,9 +52,15 @@ def bucket_column(buckets: int) -> str:
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int | None:
-    """The bucket count an existing merged table was created with."""
+    """The bucket count an existing merged table was created with.
+
+    A folder without data is what a first merge leaves that stopped early; it counts as new.
+    """
     if not tables.path_exists(spark, path):
         return None
+    fs, folder = tables._fs(spark, path)
+    if not any(one.getPath().getName().startswith(BUCKET) for one in fs.listStatus(folder)):
+        return None
     for name in spark.read.parquet(path).columns:
         if name.startswith(f"{BUCKET}_of_"):
             return int(name.rsplit("_", 1)[-1])

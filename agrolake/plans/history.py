@@ -144,12 +144,11 @@ def update_regroup_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the group of every silver row of 'Onion' to 'Vegetables', in place."""
     path = f"{new_work_dir(spark, 'update_regroup_product')}/silver"
     silver_rows(price_reports(spark, data_dir), DEFAULT_NOW).write.parquet(path)
-    changed = merge.update_where(
-        spark.read.parquet(path),
+    return tables.update_table(spark, path, lambda silver: merge.update_where(
+        silver,
         {"productgroup_name": F.lit("Vegetables"),
          "lakehouse_updated_date": timestamp_literal(REGROUP_NOW)},
-        F.col("product_name") == "Onion")
-    return tables.replace_table(spark, changed, path)
+        F.col("product_name") == "Onion"))
 
 
 UPDATE_REGROUP_PRODUCT_SQL = f"""

@@ -68,9 +68,7 @@ class Lakehouse:
         keys, key_col = DIMENSIONS[name]
         ddl = ", ".join([f"{k} string" for k in keys] + [f"{key_col} bigint",
                         "lakehouse_inserted_date timestamp", "lakehouse_updated_date timestamp"])
-        if tables.is_complete(self.spark, self.dim_path(name)):
-            return self.spark.read.parquet(self.dim_path(name))
-        return self.spark.createDataFrame([], ddl)
+        return tables.read_or_empty(self.spark, self.dim_path(name), ddl)
 
     def read_fact(self) -> DataFrame:
         if not tables.path_exists(self.spark, self.fact):

@@ -122,13 +122,17 @@ def streaming_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name, delivered rows and state of the drained copy query, after it stops."""
+    """Name, delivered rows and state of the drained copy query, after it stops.
+
+    The rows are counted in the sink, because a query's progress keeps only its last updates.
+    """
     work = new_work_dir(spark, "stream_progress")
     stream = events.event_stream(spark, _feed(data_dir), "parquet")
     query = events.file_sink(stream, f"{work}/events_json", f"{work}/checkpoints/copy",
                              "json", STREAM_QUERY)
-    delivered = events.drain(query)
+    events.drain(query)
     query.stop()
+    delivered = events.read_sink(spark, f"{work}/events_json", "json").count()
     return spark.createDataFrame(
         [(query.name, delivered, query.isActive)],
         "query_name string, rows_delivered bigint, is_active boolean")

@@ -77,14 +77,17 @@ def open_url(url: str, timeout: float = 60.0) -> io.TextIOBase:
 
 def scan_http_csv(urls: DataFrame, url_col: str, columns: list[str], header: bool = True,
                   opener: Callable[[str], io.TextIOBase] | None = None,
-                  partitions: int | None = None, chunk_rows: int = 50_000) -> DataFrame:
+                  partitions: int | None = None, chunk_rows: int = 50_000,
+                  retries: int = 3, backoff: float = 1.0) -> DataFrame:
     """Fetch each listed CSV file and return its lines as rows of text columns.
 
     Every value stays text, in the declared column order; an unquoted empty
     field is NULL and a quoted empty field the empty string. Each file is
     read as a stream and handed on in chunks of ``chunk_rows``, so a large
-    file never sits whole in a task's memory. Files that cannot be opened
-    give no rows; ``rest_lookup`` reports statuses.
+    file never sits whole in a task's memory. ``field_count`` is the number of
+    fields a line came with; where it isn't the number of columns, the line was
+    cut or padded. A file that still can't be opened after ``retries`` tries fails
+    the job, so that no day of prices is missing unnoticed.
     """
     opener = opener or open_url
     ship_package(urls.sparkSession)
@@ -92,23 +95,20 @@ def scan_http_csv(urls: DataFrame, url_col: str, columns: list[str], header: boo
     if partitions:
         files = files.repartition(partitions)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField("source_url", T.StringType())])
+                          + [T.StructField("field_count", T.IntegerType()),
+                             T.StructField("source_url", T.StringType())])
     width = len(columns)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for url in pdf[url_col]:
-                try:
-                    stream = opener(url)
-                except (urllib.error.URLError, OSError, ValueError):
-                    continue
-                with stream:
+                with _opened(opener, url, retries, backoff) as stream:
                     reader = csv.reader(stream, quoting=csv.QUOTE_NOTNULL, doublequote=True)
                     if header:
                         next(reader, None)
                     chunk = []
                     for row in reader:
-                        chunk.append((row + [None] * width)[:width])
+                        chunk.append([*(row + [None] * width)[:width], len(row)])
                         if len(chunk) >= chunk_rows:
                             yield _frame(chunk, columns, url)
                             chunk = []
@@ -118,8 +118,20 @@ def scan_http_csv(urls: DataFrame, url_col: str, columns: list[str], header: boo
     return files.mapInPandas(parse, schema)
 
 
-def _frame(rows: list[list[str | None]], columns: list[str], url: str) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=columns, dtype=object)
+def _opened(opener: Callable[[str], io.TextIOBase], url: str, retries: int,
+            backoff: float) -> io.TextIOBase:
+    for attempt in range(retries):
+        try:
+            return opener(url)
+        except OSError as error:
+            if attempt + 1 == retries:
+                raise OSError(f"cannot read {url}") from error
+        time.sleep(backoff * 2 ** attempt)
+    raise ValueError("at least one try is needed")
+
+
+def _frame(rows: list[list], columns: list[str], url: str) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[*columns, "field_count"], dtype=object)
     frame["source_url"] = url
     return frame
 

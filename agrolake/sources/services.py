@@ -23,7 +23,7 @@ WEATHER_ANSWER_SCHEMA = T.StructType(
     [f for f in WEATHER_RESPONSE_SCHEMA.fields if f.name != "market_name"])
 
 
-def geocoding_requests(markets: DataFrame, base_url: str, candidates: int = 10,
+def geocoding_requests(markets: DataFrame, base_url: str, candidates: int,
                        language: str = "en", name_col: str = "market_name") -> DataFrame:
     """One request per distinct non-NULL market name, the name URL-encoded."""
     names = markets.select(F.col(name_col).alias("market_name")).where(
@@ -33,14 +33,14 @@ def geocoding_requests(markets: DataFrame, base_url: str, candidates: int = 10,
     return names.select("market_name", url.alias("url"))
 
 
-def ingest_geocoding(markets: DataFrame, base_url: str, fetch: Fetch | None = None,
+def ingest_geocoding(markets: DataFrame, base_url: str, candidates: int, fetch: Fetch | None = None,
                      partitions: int | None = None) -> DataFrame:
     """Answers with a candidate list, tagged with the name looked up.
 
     Answers without ``results`` are dropped, as are failed requests; use
     ``rest_lookup`` on ``geocoding_requests`` to see their statuses.
     """
-    answers = rest_lookup(geocoding_requests(markets, base_url), "url", fetch, partitions)
+    answers = rest_lookup(geocoding_requests(markets, base_url, candidates), "url", fetch, partitions)
     parsed = (answers.where(F.col("status") == 200)
               .select("market_name", F.from_json("body", GEO_RESPONSE_SCHEMA).alias("a")))
     return (parsed.where(F.col("a.results").isNotNull())
@@ -59,14 +59,11 @@ def weather_request_urls(requests: DataFrame, base_url: str,
 
 
 def ingest_weather(requests: DataFrame, base_url: str, fetch: Fetch | None = None,
-                   partitions: int | None = None, limit: int | None = None) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Daily weather answers tagged with the market and the requested coordinates.
 
-    ``limit`` keeps the first requests in (market, latitude, longitude)
-    order, so a capped run always asks for the same places.
+    Failed requests are dropped; ``rest_lookup`` on ``weather_request_urls`` has their statuses.
     """
-    if limit is not None:
-        requests = requests.orderBy("market_name", "latitude", "longitude").limit(limit)
     answers = rest_lookup(weather_request_urls(requests, base_url), "url", fetch, partitions)
     parsed = (answers.where(F.col("status") == 200)
               .select("market_name",

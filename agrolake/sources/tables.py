@@ -13,6 +13,8 @@ failure at any point can be retried:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` before its first write."""
-    if is_complete(spark, path):
-        return spark.read.schema(schema).parquet(path) if schema is not None \
-            else spark.read.parquet(path)
+    """The rows at ``path``, or an empty frame of ``schema`` before its first write.
+
+    The success marker doesn't decide: a run that stopped just before it has left its rows,
+    and the next run must see them.
+    """
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -83,6 +88,17 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def update_table(spark: SparkSession, path: str,
+                 change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the table at ``path`` with ``change`` of its rows.
+
+    An interrupted publish is finished before the table is read, so a retry never starts
+    from a half-written target.
+    """
+    recover_table(spark, path)
+    return replace_table(spark, change(spark.read.parquet(path)), path)
+
+
 def publish_staging(spark: SparkSession, path: str) -> None:
     """Overwrite ``path`` from its finished staging copy."""
     staging = f"{path.rstrip('/')}.staging"

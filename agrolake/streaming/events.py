@@ -61,7 +61,10 @@ def file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
 
 
 def drain(query: StreamingQuery) -> int:
-    """Wait for a draining query to finish; returns the rows it processed."""
+    """Wait for a draining query to finish; returns the rows of its latest progress updates.
+
+    Spark keeps a limited number of updates; count the sink for the rows of all runs.
+    """
     query.awaitTermination()
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 

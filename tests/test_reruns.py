@@ -1,11 +1,13 @@
 """Reruns, retries after a failure, replays and batch-order laws."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from agrolake.operators import dimensions, merge, runlog
 from agrolake.plans import history, loads
+from agrolake.schemas import RUN_LOG_SCHEMA
 from agrolake.session import new_work_dir
 from agrolake.sources import tables
 from agrolake.sources.datasets import price_reports
@@ -154,3 +156,30 @@ def test_landing_daily_files_twice_adds_nothing(spark, odd_dir):
     loads.ingest_files(lake, prices, target)
     assert files.read_csv(spark, target, BRONZE_SCHEMA).count() == landed
     assert lake.read_log().count() == logged
+
+
+def test_dimension_members_written_before_a_stop_are_not_added_again(spark, odd_dir):
+    lake = loads.Lakehouse(spark, new_work_dir(spark, "stopped-dimension"))
+    rows = _first_batches(spark, odd_dir, 20)
+    loads.load_dimensions(lake, rows, names=("market",))
+    members = lake.read_dim("market").count()
+    # What a run leaves that stops just before the marker: the rows, and no log entry.
+    os.remove(f"{lake.dim_path('market')}/_SUCCESS".removeprefix("file:"))
+    lake.seed_log(spark.createDataFrame([], RUN_LOG_SCHEMA))
+    loads.load_dimensions(lake, rows, names=("market",))
+    assert lake.read_dim("market").count() == members > 0
+
+
+def test_a_merge_starts_over_in_a_folder_without_data(spark, odd_dir):
+    prices = _first_batches(spark, odd_dir, 5)
+    path = f"{new_work_dir(spark, 'stopped-merge')}/t"
+    spark.range(0).write.parquet(f"{path}/_temporary")
+    history.upsert_prices(spark, path, prices)
+    assert merge.read_merged(spark, path, history.SILVER_COLUMNS).count() > 0
+
+
+def test_an_update_finishes_an_interrupted_publish_first(spark):
+    path = f"{new_work_dir(spark, 'stopped-publish')}/t"
+    spark.range(100).write.parquet(f"{path}.staging")
+    spark.range(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    assert tables.update_table(spark, path, lambda rows: rows.withColumn("id", rows.id + 1)).count() == 100

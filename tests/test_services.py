@@ -1,9 +1,13 @@
 """Service requests with an injected fetch function; answers are made up for the test."""
 
+import io
 import json
 
+import pytest
+
 from agrolake.operators.nested import flatten_daily, flatten_places
 from agrolake.sources import services
+from agrolake.sources.http import scan_http_csv
 
 BASE = "https://places.invalid/search"
 WEATHER = "https://weather.invalid/archive"
@@ -28,11 +32,11 @@ def test_geocoding_keeps_answers_with_candidates(spark):
             return 200, json.dumps(canned[name])
         return 500, None
 
-    got = services.ingest_geocoding(markets, BASE, fetch=fetch, partitions=2)
+    got = services.ingest_geocoding(markets, BASE, 10, fetch=fetch, partitions=2)
     rows = got.collect()
     assert [r.market_name for r in rows] == ["Alpha"]
     assert flatten_places(got).count() == 2
-    urls = {r.market_name: r.url for r in services.geocoding_requests(markets, BASE).collect()}
+    urls = {r.market_name: r.url for r in services.geocoding_requests(markets, BASE, 10).collect()}
     assert urls["Beta Nagar"] == f"{BASE}?name=Beta+Nagar&count=10&language=en&format=json"
 
 
@@ -64,3 +68,16 @@ def test_weather_answers_carry_market_and_requested_point(spark):
     assert [r.rainfall for r in daily] == [0.0, None, None]
     url = services.weather_request_urls(requests, WEATHER).first().url
     assert "start_date=2023-01-01&end_date=2023-12-31" in url
+
+
+def test_unreadable_files_fail_and_malformed_lines_are_counted(spark):
+    def opener(url):
+        if url == "gone":
+            raise OSError(url)
+        return io.StringIO("a,b\n1,2\n3\n4,5,6\n")
+    urls = spark.createDataFrame([("here",), ("gone",)], "url string")
+    rows = scan_http_csv(urls.where("url = 'here'"), "url", ["a", "b"], opener=opener).collect()
+    assert sorted((r.a, r.b, r.field_count) for r in rows if r.b) == [("1", "2", 2), ("4", "5", 3)]
+    assert [(r.a, r.b, r.field_count) for r in rows if not r.b] == [("3", None, 1)]
+    with pytest.raises(Exception, match="cannot read gone"):
+        scan_http_csv(urls, "url", ["a", "b"], opener=opener, backoff=0).collect()
