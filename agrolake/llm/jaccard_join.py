@@ -7,8 +7,9 @@ chance of 0.75, so a linked pair meets in at least T lists. T depends on the siz
 is too high for a pair with a chance below 1e-9, and never for sets of up to 72 shingles.
 
 As in DivideSkip, a document merges only its short lists: it may leave out its T - 1 longest
-ones, since a partner found in T lists is still in one of the others. So a line
-that half the corpus shares makes no candidates. Candidates are then probed by binary search
+ones, since a partner found in T lists is still in one of the others. Two sets that first meet late
+in their lists can't meet often enough and are no candidates, nor are sets whose bitmaps differ in too many
+bits. So a passage that half the corpus shares makes few candidates. These are then probed by binary search
 in the whole sorted sets, which decides every link exactly.
 
 Groups of near copies would make candidates of all their pairs. So equal sets are one node,
@@ -33,10 +34,11 @@ from agrolake.llm.words import shingles_of, text_slices, words_of
 WIDTH = 5
 SIMILARITY = 75
 LISTS = 96
+BITS = 1024
 
 _HUB_KEYS = (0, 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x5851F42D4C957F2D)
 _HUB_TRIES = 3
-_HUB_TURNS = 4
+_HUB_TURNS = 2
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -48,8 +50,13 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of a set: each hash flips one bit. Two sets differ in at least as many members as their bitmaps in bits."""
+    return np.packbits(np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def profile_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Size, identity and smallest hashes of each document's shingle set."""
+    """Size, identity, smallest hashes and bitmap of each document's shingle set."""
     def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"), width)
         return pa.RecordBatch.from_arrays([
@@ -57,8 +64,18 @@ def profile_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
             pa.array([s[:LISTS].view(np.int64) for s in sets], pa.list_(pa.int64())),
-        ], ["id", "size", "same", "lists"])
-    return map_batches(docs, profile, "id long, size long, same binary, lists array<long>")
+            pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
+        ], ["id", "size", "same", "lists", "bits"])
+    return map_batches(docs, profile, "id long, size long, same binary, lists array<long>, bits array<long>")
+
+
+def _enough(shared: Column, one: tuple[Column, Column], other: tuple[Column, Column], similarity: int) -> Column:
+    """Whether two sets, each given by its size and T, can be linked if they meet in ``shared`` lists.
+
+    All hashes of small sets have lists, so there the count must reach the similarity itself.
+    """
+    return (shared >= F.greatest(one[1], other[1])) & (
+        (F.greatest(one[0], other[0]) > LISTS) | (shared * (100 + similarity) >= (one[0] + other[0]) * similarity))
 
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame, work: WorkTables, width: int, similarity: int) -> DataFrame:
@@ -86,7 +103,7 @@ def _mixed_lists(posts: DataFrame, groups: DataFrame | None, work: WorkTables) -
         posts = posts.withColumn("part", F.col("id"))
     else:
         posts = posts.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
-            "id", "size", "list", F.coalesce("component", "id").alias("part"))
+            "id", "size", "needed", "list", "rest", "bits", F.coalesce("component", "id").alias("part"))
     posts = work.keep(posts, "parts")
     parts = posts.groupBy("list", "part").agg(F.count("*").alias("n"))
     mixed = work.keep(parts.groupBy("list").agg(F.count("*").alias("parts"), F.max_by("part", "n").alias("main"))
@@ -114,20 +131,24 @@ def _hub_pairs(members: DataFrame, turn: int, work: WorkTables) -> DataFrame:
 
 
 def _cross_pairs(members: DataFrame, similarity: int) -> DataFrame:
-    """All pairs in a list whose groups differ and whose sizes allow a link."""
-    others = members.where("part != main").select(
-        "list", F.col("id").alias("x"), F.col("size").alias("x_size"), F.col("part").alias("x_part"))
+    """All pairs in a list whose groups differ and whose sizes, further lists and bitmaps allow a link."""
+    others = members.where("part != main").select("list", *[F.col(c).alias(f"x_{c}") for c in ("id", "size", "needed", "rest", "bits", "part")])
+    differ = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x_bits")[i])) for i in range(1, BITS // 64)),
+                 F.bit_count(F.col("bits")[0].bitwiseXOR(F.col("x_bits")[0])))
+    possible = _enough(F.least("rest", "x_rest"), (F.col("size"), F.col("needed")), (F.col("x_size"), F.col("x_needed")), similarity)
     return (members.join(others, "list")
-            .where((F.col("part") != F.col("x_part")) & ((F.col("part") == F.col("main")) | (F.col("id") < F.col("x")))
+            .where((F.col("part") != F.col("x_part")) & ((F.col("part") == F.col("main")) | (F.col("id") < F.col("x_id")))
                    & (F.col("size") * 100 >= F.col("x_size") * similarity)
-                   & (F.col("x_size") * 100 >= F.col("size") * similarity))
-            .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct())
+                   & (F.col("x_size") * 100 >= F.col("size") * similarity) & possible
+                   & (differ * (100 + similarity) <= (F.col("size") + F.col("x_size")) * (100 - similarity)))
+            .select(F.greatest("id", "x_id").alias("a"), F.least("id", "x_id").alias("b")).distinct())
 
 
 def link_groups(posts: DataFrame, texts: DataFrame, work: WorkTables, width: int, similarity: int) -> DataFrame:
     """Components (``node``, ``component``) of all links between texts that share a list.
 
-    ``posts`` has ``id``, ``size`` and ``list``. In each turn, sets outside the largest group of a list try a few
+    ``posts`` has ``id``, ``size``, ``list``, its ``bits``, the lists ``needed`` for a link and those that a
+    partner can share from this one on (``rest``). In each turn, sets outside the largest group of a list try a few
     hubs, so large groups of near copies come together with a few comparisons per member. Then all pairs
     that are still in different groups are compared.
     """
@@ -168,16 +189,17 @@ def _needed(size: Column, similarity: int) -> Column:
     return F.when(size <= exact, F.ceil(size * similarity / 100).cast("int")).otherwise(F.get(steps, step - 1))
 
 
-def _short_lists(sets: DataFrame, work: WorkTables, similarity: int) -> DataFrame:
+def _short_lists(sets: DataFrame, work: WorkTables) -> DataFrame:
     """The lists that each set must search: all it shares with others, but for its longest ones."""
-    posts = sets.select("id", "size", F.explode("lists").alias("list"))
+    posts = sets.select("id", "size", "needed", F.explode("lists").alias("list"))
     lengths = work.keep(posts.groupBy("list").agg(F.count("*").alias("n")).where("n > 1"), "lengths")
-    needed = _needed(F.col("size"), similarity)
+    shared = (posts.join(lengths, "list").groupBy("id", "size", "needed")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "list"))).alias("shared")).where("size(shared) >= needed"))
     return work.keep(
-        posts.join(lengths, "list").groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "list"))).alias("shared")).where(F.size("shared") >= needed)
-        .select("id", "size", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("p"))
-        .select("id", "size", "p.list"), "short")
+        shared.select("id", "size", "needed", F.size("shared").alias("all"),
+                      F.posexplode(F.slice("shared", F.lit(1), F.size("shared") - F.col("needed") + 1)).alias("at", "p"))
+        .select("id", "size", "needed", "p.list", (F.col("all") - F.col("at")).alias("rest"))
+        .join(sets.select("id", "bits"), "id"), "short")
 
 
 def ngram_jaccard_groups(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
@@ -196,8 +218,9 @@ def ngram_jaccard_groups(spark: SparkSession, docs: DataFrame, id_column: str =
     docs = documents_of(docs, id_column, text_column)
     profile = work.keep(profile_sets(docs, width), "profile")
     sets = work.keep(profile.where("size > 0").groupBy("same").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("lists").alias("lists")), "sets")
-    posts = _short_lists(sets, work, similarity)
+        F.min("id").alias("id"), F.first("size").alias("size"), F.first("lists").alias("lists"), F.first("bits").alias("bits"))
+        .withColumn("needed", _needed(F.col("size"), similarity)), "sets")
+    posts = _short_lists(sets, work)
     texts = work.keep(docs.join(posts.select("id").distinct(), "id", "left_semi"), "texts")
     groups = link_groups(posts, texts, work, width, similarity)
     named = work.keep(sets.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")

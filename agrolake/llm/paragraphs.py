@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.llm.jaccard_join import link_groups
+from agrolake.llm.jaccard_join import link_groups, parity_bits
 from agrolake.llm.storage import WorkTables, documents_of
 from agrolake.llm.words import code_point_starts, mix, shingles_of, text_slices, words_of
 
@@ -56,7 +56,9 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], width: int, least: int) -> It
                 pa.array(place[words.ends[words.first[long + 1] - 1]] - place[offsets[text]]),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array(list(keys.T.view(np.int64)), pa.list_(pa.int64()))], ["doc", "start", "end", "size", "same", "bands"])
+                pa.array(list(keys.T.view(np.int64)), pa.list_(pa.int64())),
+                pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc", "start", "end", "size", "same", "bands", "bits"])
 
 
 def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY,
@@ -71,18 +73,18 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH
     work = WorkTables(spark, "paragraphs")
     docs = documents_of(docs, id_column, text_column)
     units = docs.mapInArrow(lambda batches: _paragraphs(batches, width, least_words),
-                            "doc long, start long, end long, size long, same binary, bands array<long>")
+                            "doc long, start long, end long, size long, same binary, bands array<long>, bits array<long>")
     units = work.keep(units.withColumn("id", F.monotonically_increasing_id()), "units")
     nodes = work.keep(units.groupBy("same").agg(F.min("id").alias("id"), F.first("size").alias("size"),
-                                                F.first("bands").alias("bands")), "nodes")
-    posts = nodes.select("id", "size", F.explode("bands").alias("list"))
+                                                F.first("bands").alias("bands"), F.first("bits").alias("bits")), "nodes")
+    posts = nodes.select("id", "size", "bits", F.explode("bands").alias("list"))
     shared = work.keep(posts.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list"), "shared")
     posts = work.keep(posts.join(shared, "list"), "colliding")
     wanted = posts.select("id").distinct()
     places = units.join(wanted, "id", "left_semi").select(F.col("id").alias("unit"), "doc", "start", "end")
     texts = work.keep(docs.join(places, F.col("id") == F.col("doc")).select(
         F.col("unit").alias("id"), F.expr("substring(text, int(start) + 1, int(end - start))").alias("text")), "texts")
-    groups = link_groups(posts.select("id", "size", "list"), texts, work, width, similarity)
+    groups = link_groups(posts.select("id", "size", "bits", F.lit(1).alias("needed"), "list", F.col("size").alias("rest")), texts, work, width, similarity)
     named = work.keep(nodes.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                       .select("same", F.coalesce("component", "id").alias("node")), "named")
     members = work.keep(units.select("doc", "start", "end", "same").join(named, "same"), "members")
