@@ -8,6 +8,9 @@ components, each of which keeps its first paragraph and gives up the others.
 Equal paragraphs are one node from the start, and a band's paragraphs are compared to its first one before
 those that are still apart are compared to each other. So a passage in very many documents costs no more
 than its number of copies.
+
+A passage copied into the middle of other text is no paragraph. So texts are also read in runs of words, of
+which those with locally smallest hashes are compared: whoever copies ``PASSAGE_WORDS`` words copies one of them.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolake.llm.jaccard_join import link_groups, parity_bits
@@ -29,6 +32,8 @@ SIMILARITY = 75
 BANDS, ROWS = 8, 2
 #: Words of a paragraph, at least; shorter lines are headings and phrases that repeat by nature.
 LEAST_WORDS = 40
+#: Copied passages of so many words are always found inside other text, and none shorter than a run of words.
+PASSAGE_WORDS, RUN_WORDS = 50, 34
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -61,13 +66,54 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], width: int, least: int) -> It
                 ["doc", "start", "end", "size", "same", "bands", "bits"])
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of words that have the smallest hash of some stretch as long as a passage."""
+    stretch = PASSAGE_WORDS - RUN_WORDS
+    for batch in batches:
+        for row, data, offsets in text_slices(batch.column("text")):
+            words = words_of(data, offsets)
+            runs, first = shingles_of(words, RUN_WORDS)
+            if len(runs) < stretch:
+                continue
+            low = np.lib.stride_tricks.sliding_window_view(runs, stretch).argmin(axis=1)
+            chosen = np.unique(low + np.arange(len(low)))
+            text = np.searchsorted(first, chosen, "right") - 1
+            whole = np.diff(words.first)[text] >= RUN_WORDS
+            chosen, text = chosen[whole], text[whole]
+            word, place = words.first[text] + chosen - first[text], code_point_starts(data)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id").take(pa.array(text + row)),
+                pa.array(place[words.starts[word]] - place[offsets[text]]),
+                pa.array(place[words.ends[word + RUN_WORDS - 1]] - place[offsets[text]]),
+                pa.array(runs[chosen].view(np.int64))], ["doc", "start", "end", "same"])
+
+
+def _copied_passages(docs: DataFrame, paragraphs: DataFrame, work: WorkTables) -> DataFrame:
+    """Passages that other documents hold too, but for those inside the given paragraphs."""
+    runs = work.keep(docs.mapInArrow(_runs, "doc long, start long, end long, same long"), "runs")
+    shared = work.keep(runs.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                       .where("first < last").select("same", "first"), "copied")
+    known = paragraphs.select(F.col("id").alias("doc"), F.col("start").alias("from"), F.col("end").alias("to"))
+    copied = work.keep(runs.join(shared, "same").select("doc", "start", "end", "first").distinct(), "passages")
+    copied = copied.join(known, (copied["doc"] == known["doc"]) & (F.col("start") >= F.col("from")) & (F.col("end") <= F.col("to")),
+                         "left_anti")
+    order = Window.partitionBy("doc").orderBy("start", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = copied.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    return (opens.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                           F.min("first").alias("component"))
+            .select(F.col("doc").alias("id"), "start", "end", "component", (F.col("component") == F.col("doc")).alias("keep")))
+
+
 def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY,
                         least_words: int = LEAST_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every paragraph that has a near copy: ``id``, ``start``, ``end`` (characters), ``component``, ``keep``.
+    """Every paragraph that has a near copy, and copied passages: ``id``, ``start``, ``end`` (characters), ``component``, ``keep``.
 
     Paragraphs are lines of at least ``least_words`` words. ``component`` is the smallest id of a document with one of
     the near copies. Its first paragraph there has ``keep`` set; the others can be removed. Paragraphs that repeat
-    within a document count too. Null and empty texts have none, rows without an id are left out, and a
+    within a document count too. Passages copied into other text follow as rows of their own and may overlap
+    paragraphs; ``component`` is the smallest id of a document with a part of the passage, which keeps it. Null and empty texts have none, rows without an id are left out, and a
     repeated row repeats its paragraphs.
     """
     work = WorkTables(spark, "paragraphs")
@@ -90,6 +136,7 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH
     members = work.keep(units.select("doc", "start", "end", "same").join(named, "same"), "members")
     firsts = work.keep(members.groupBy("node").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first")).where("n > 1"), "firsts")
-    return members.join(firsts, "node").select(
+    found = work.keep(members.join(firsts, "node").select(
         F.col("doc").alias("id"), "start", "end", F.col("first.doc").alias("component"),
-        (F.struct("doc", "start") == F.col("first")).alias("keep"))
+        (F.struct("doc", "start") == F.col("first")).alias("keep")), "found")
+    return found.union(_copied_passages(docs, found, work))
