@@ -3,7 +3,8 @@
 Vectors are clustered around centroids that a bounded sample yields; clusters that would get too many are
 split. The centroids are small enough for every task, which searches them along a neighbour graph. A
 vector near the border of clusters is posted to each of them, and a query reads all lists whose
-centroid is at most ``PROBE`` times as far as the nearest one. So an easy query reads few lists.
+centroid is at most ``PROBE`` times as far as the nearest one. So an easy query reads few lists. Where the
+nearest lists hold too few vectors for an answer, the one that completes it takes the place of the nearest.
 
 One more dimension makes all vectors equally long, which turns the largest inner product into the
 smallest distance. Lists are scored in blocks of vectors against blocks of queries, and long
@@ -41,10 +42,14 @@ class Centroids:
     graph: np.ndarray
     length: float
 
-    def search(self, points: np.ndarray, ratio: float, most: int | None = None) -> np.ndarray:
+    def search(self, points: np.ndarray, ratio: float, most: int | None = None, held: np.ndarray | None = None,
+               least: int = 0) -> np.ndarray:
         """Which centres are at most ``ratio`` times as far from each point as its nearest one;
         of more than ``most`` such centres, the nearest.
 
+        With ``held``, the vectors per centre, a point whose centres hold fewer than ``least`` takes
+        the ratio from the centre that completes them, nearest first, or all centres if none does.
+
         Points walk the graph together: each opens the neighbours of all centres within the
         ratio of its best so far, until none is left unopened.
         """
@@ -57,6 +62,13 @@ class Centroids:
                 r, c = row[at:at + (1 << 16)], centre[at:at + (1 << 16)]
                 far[r, c] = np.sqrt(((points[r] - self.places[c]) ** 2).sum(axis=1))
             near = far <= far.min(axis=1, keepdims=True) * ratio + 1e-12
+            if held is not None:
+                short = np.flatnonzero(near @ held < least)
+                order = np.argsort(far[short], axis=1)
+                total = np.cumsum(np.where(np.isfinite(far[short]), held, 0)[np.arange(len(short))[:, None], order], axis=1)
+                last = order[np.arange(len(short)), (total >= least).argmax(axis=1)]
+                reach = np.where(total[:, -1] >= least, far[short, last], np.inf)
+                near[short] = seen[short] & (far[short] <= reach[:, None] * ratio + 1e-12)
             row, centre = np.nonzero(near & ~opened)
             opened[row, centre] = True
             reached = np.zeros_like(seen)
@@ -107,7 +119,7 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     the smaller id, and scores are computed in double precision on the given vectors. Vectors that
     are null or zero, hold a null or a number that isn't finite, or differ in size from most of the sample, take no
     part. Of many equal vectors only the ``k + 1`` smallest ids can be among the nearest, so only
-    these are posted. A repeated row counts once. With few vectors, all are candidates.
+    these are posted. A repeated row counts once, and an id with several vectors by its best one. With few vectors, all are candidates.
     """
     work = WorkTables(spark, "nearest")
 
@@ -133,13 +145,15 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     width = sizes["size"]
     rows = rows.where(F.col("size") == width)
     first = Window.partitionBy("vector").orderBy("id")
-    rows = work.keep(rows.select("id", "vector").withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1)
-                     .drop("copy"), "distinct")
+    rows = work.keep(rows.select("id", "vector").withColumn("copy", F.dense_rank().over(first)).where(F.col("copy") <= k + 1)
+                     .select("id", "vector").distinct(), "distinct")
     sample = rows.orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).select("vector").toArrow()["vector"]
     centroids = spark.sparkContext.broadcast(fit_centroids(
-        _matrix(sample, width).astype(float), sizes["length"], max(1, min(-(-sizes["n"] // LIST_SIZE), SAMPLE // 8))))
+        _matrix(sample, width).astype(float), sizes["length"], max(1, min(-(-rows.count() // LIST_SIZE), SAMPLE // 8))))
+
+    def post(table: DataFrame, ratio: float, held: np.ndarray | None = None) -> tuple[DataFrame, DataFrame]:
+        longest = held is None
 
-    def post(table: DataFrame, ratio: float, longest: bool) -> DataFrame:
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, batch.num_rows, 1024):
@@ -147,17 +161,21 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
                     points = _matrix(part.column("vector"), width).astype(float)
                     points = (_lengthened(points, centroids.value.length) if longest else np.column_stack(
                         (points * (centroids.value.length / np.sqrt((points ** 2).sum(axis=1)))[:, None], np.zeros(len(points)))))
-                    row, near = np.nonzero(centroids.value.search(points, ratio, COPIES if longest else None))
+                    row, near = np.nonzero(centroids.value.search(points, ratio, COPIES if longest else None, held, k + 1))
                     yield pa.RecordBatch.from_arrays([pa.array(near), *[c.take(pa.array(row)) for c in part.columns]],
                                                      ["list", "id", "vector"])
         posts = work.keep(table.select("id", "vector").mapInArrow(assign, "list long, id long, vector binary"), "posts")
         blocks = posts.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        return work.keep(posts.join(F.broadcast(blocks), "list").groupBy("list", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+        return posts, work.keep(posts.join(F.broadcast(blocks), "list").groupBy("list", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
                          .agg(F.collect_list("id").alias("ids"), F.array_join(F.collect_list(F.hex("vector")), "").alias("hex"))
                          .select("list", "ids", F.unhex("hex").alias("vectors")), "blocks")
 
-    lists = post(rows, BORDER, True)
-    asked = post(usable(queries).where(F.col("size") == width).dropDuplicates(["id"]), probe, False)
+    posts, lists = post(rows, BORDER)
+    held = np.zeros(len(centroids.value.places))
+    # Each id counts in one of its lists, so lists read together hold at least the sum of their numbers.
+    for row in posts.groupBy("id").agg(F.min_by("list", F.xxhash64("id", "list")).alias("list")).groupBy("list").count().collect():
+        held[row["list"]] = row["count"]
+    _, asked = post(usable(queries).where(F.col("size") == width).dropDuplicates(["id"]), probe, held)
     pairs = asked.withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"}).join(lists, "list")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,18 +186,24 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
                                      for c in ("vectors", "query_vectors")]
                 products = questions @ points.T
                 products[asks[:, None] == ids[None]] = -np.inf
-                least = np.partition(products, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                order = np.argsort(ids, kind="stable")
+                firsts = np.unique(ids[order], return_index=True)[1]
+                each = products if len(firsts) == len(ids) else np.maximum.reduceat(products[:, order], firsts, axis=1)
+                least = np.partition(each, -min(k, len(firsts)), axis=1)[:, -min(k, len(firsts))]
                 found = []
                 for at, question in enumerate(questions):
                     near = np.flatnonzero((products[at] >= least[at] - 1e-9 * abs(least[at])) & (products[at] > -np.inf))
                     exact = (points[near] * question).sum(axis=1)
-                    best = np.lexsort((ids[near], -exact))[:k]
-                    found.append([{"far": -float(exact[i]), "id": int(ids[near[i]])} for i in best])
+                    best = {}
+                    for i in np.lexsort((ids[near], -exact)):
+                        best.setdefault(int(ids[near[i]]), -float(exact[i]))
+                    found.append([{"far": far, "id": one} for one, far in list(best.items())[:k]])
                 yield pa.RecordBatch.from_arrays([pa.array(asks), pa.array(found, pa.list_(pa.struct(
                     [("far", pa.float64()), ("id", pa.int64())])))], ["query_id", "found"])
     found = pairs.select("query_ids", "query_vectors", "ids", "vectors").mapInArrow(
         score, "query_id long, found array<struct<far: double, id: long>>")
-    merged = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k * COPIES)
-    best = found.groupBy("query_id").agg(F.slice(F.array_distinct(merged), 1, k).alias("best"))
+    best = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found")).select("query_id", F.expr(
+        f"""aggregate(found, cast(array() AS array<struct<far: double, id: bigint>>), (best, one) ->
+            IF(size(best) >= {k} OR exists(best, b -> b.id = one.id), best, array_append(best, one)))""").alias("best"))
     return best.select("query_id", F.posexplode("best").alias("at", "one")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), "one.id", (-F.col("one.far")).alias("score"))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from agrolake.llm import nearest
 from agrolake.llm.nearest import nearest_neighbours
 from agrolake.llm.packing import best_fit, pack_documents, plan_sequences
 from agrolake.llm.tokens import default_tokenizer
@@ -82,3 +83,22 @@ def test_neighbours_equal_brute_force_where_all_lists_are_near(spark):
     assert set(found) == set(range(0, 3000, 50)) and sum(hits) >= 0.95 * 20 * len(hits)
     copies = [i for i in found[100] if 100 <= i < 160]
     assert copies == list(range(101, 101 + len(copies))) and copies
+
+
+def test_repeated_rows_take_no_places_of_other_neighbours(spark):
+    vectors = np.random.default_rng(5).normal(size=(60, 8)).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] * 30, "vec_id long, embedding array<float>")
+    found = defaultdict(list)
+    for row in nearest_neighbours(spark, table, table.where("vec_id < 5")).orderBy("query_id", "rank").collect():
+        found[row.query_id].append(row.id)
+    exact = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    assert found == {q: np.argsort(-exact[q])[:20].tolist() for q in range(5)}
+
+
+def test_queries_in_small_lists_read_further_ones(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 16)
+    groups = [0] * 1100 + [1] * 1100 + [2] * 5
+    table = spark.createDataFrame([(i, np.eye(4)[g].tolist()) for i, g in enumerate(groups)], "vec_id long, embedding array<float>")
+    found = [r.id for r in nearest_neighbours(spark, table, table.where("vec_id = 2200")).orderBy("rank").collect()]
+    assert found == [2201, 2202, 2203, 2204, *range(16)]
