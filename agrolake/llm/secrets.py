@@ -2,8 +2,8 @@
 
 A key from a tutorial turns up with many owners, a leaked one with a single owner. So the hashes of all
 candidate values are counted over the whole corpus by distinct repositories and owners. Besides
-the usual patterns, any long mixed token is a candidate; it is reported only if its value
-belongs to few owners and turns up as often as a key in use does.
+the usual patterns, any long token that looks generated is a candidate; it is reported only if its value
+belongs to few owners. A key that leaked once is a finding like any other.
 """
 
 from __future__ import annotations
@@ -22,20 +22,32 @@ from agrolake.llm.storage import WorkTables
 
 #: A value held by at least so many owners is a public example.
 EXAMPLE_OWNERS = 3
+#: Of random keys of 24 letters and digits, 99.8 % have so many changes in some stretch.
+STRETCH, CHANGES = 20, 7
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
+_KINDS = np.array([1 if c.isdigit() else 2 if c.islower() else 3 if c.isupper() else 0 for c in map(chr, range(128))])
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.binary())])
 
 
-def _varied(value: str) -> bool:
-    """Whether a token mixes digits with both cases and repeats few characters, as generated keys do."""
-    counts = np.unique(np.frombuffer(value.encode(), np.uint8), return_counts=True)[1] / len(value)
-    return (any(c.isdigit() for c in value) and any(c.islower() for c in value) and any(c.isupper() for c in value)
-            and float(-(counts * np.log2(counts)).sum()) >= 3.5)
+def _generated(value: str) -> bool:
+    """Whether a token looks like a generated key rather than a path or joined words.
+
+    Keys mix digits with both cases and repeat few characters. Within some ``STRETCH`` characters they also
+    change between digits, small and capital letters at least ``CHANGES`` times, which words seldom do.
+    """
+    codes = np.frombuffer(value.encode(), np.uint8)
+    counts = np.unique(codes, return_counts=True)[1] / len(value)
+    if not (any(c.isdigit() for c in value) and any(c.islower() for c in value) and any(c.isupper() for c in value)
+            and float(-(counts * np.log2(counts)).sum()) >= 3.5):
+        return False
+    kinds = _KINDS[codes]
+    changes = np.cumsum(np.concatenate(([0], (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0))))
+    return int((changes[STRETCH - 1:] - changes[:1 - STRETCH]).max()) >= CHANGES
 
 
 def find_candidates(text: str) -> list[tuple[str, int, int, str]]:
@@ -45,7 +57,7 @@ def find_candidates(text: str) -> list[tuple[str, int, int, str]]:
     found += [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
     covered = [(start, end) for _, start, end, _ in found]
     return found + [("key", *m.span(), m[0]) for m in _TOKEN.finditer(text)
-                    if _varied(m[0]) and not any(a < m.end() and m.start() < b for a, b in covered)]
+                    if _generated(m[0]) and not any(a < m.end() and m.start() < b for a, b in covered)]
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, owner: Column | str = "source",
@@ -83,7 +95,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: Column | str = "so
     live = F.col("owners") < example_owners
     order = F.array_position(F.array(*map(F.lit, ("assign", "access", "hex", "key"))), F.col("kind")).alias("order")
     findings = (spans.join(held, "value").withColumn("live", live)
-                .where("kind != 'key' OR (live AND repositories > 1)")
+                .where("kind != 'key' OR live")
                 .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                     "start", order, "kind", "end", "value", "repositories", "owners", "live"))).alias("findings")))
     return scanned.select("id", "row").join(findings, "row", "left").select(
