@@ -20,7 +20,7 @@ from agrolake.llm.storage import WorkTables, documents_of
 KINDS = ("email", "ip", "card", "phone")
 #: Different lines in which a word must stand beside a value before it can disclose it.
 SUPPORT = 3
-#: Least disclosure in bits, least share of a word's documents for generalising it, and for removing it.
+#: Least disclosure in bits, least share of a word's places for generalising it, and for removing it.
 BITS, GENERALISE, REMOVE = 6.0, 0.5, 0.9
 
 _WORD = r"[\p{L}\p{N}]+"
@@ -69,24 +69,30 @@ def _words(text: Column) -> Column:
 def disclosing_words(docs: DataFrame, marked: DataFrame, work: WorkTables, support: int = SUPPORT) -> DataFrame:
     """Words that reveal a protected value: ``word``, ``bits``, ``share``. ``marked`` has the documents with ``spans``.
 
-    A word stands beside a value when both are in one line. Repeated lines count once there, while all documents
-    count for how common a word is, so copies never make a word look more telling.
+    A word stands beside a value when both are in one line, and repeated lines count once. Texts that hold the word
+    only elsewhere count against it, equal ones once. So copies make no word look more or less telling.
     """
     value = F.expr("transform(spans, s -> struct(s.kind, substring(text, int(s.start) + 1, int(s.end - s.start)) AS value))")
     values = marked.select("text", F.explode(F.array_distinct(value)).alias("v"))
-    lines = values.select(F.xxhash64("v").alias("value"), F.col("v.value").alias("shown"),
+    lines = values.select(F.xxhash64("v").alias("value"), F.col("v.value").alias("shown"), F.xxhash64("text").alias("source"),
                           F.explode(F.split("text", "\n")).alias("line")).where("contains(line, shown)")
+    holders = lines.select("value", F.xxhash64("line").alias("same"), "source").distinct()
     lines = work.keep(lines.groupBy("value", F.xxhash64("line").alias("same")).agg(
         F.first(F.expr("replace(line, shown, ' ')")).alias("line")), "lines")
     often = work.keep(lines.groupBy("value").agg(F.count("*").alias("lines")).where(F.col("lines") >= support), "often")
-    beside = (lines.join(often, "value").select("value", "lines", F.explode(_words(F.col("line"))).alias("word"))
-              .groupBy("value", "word").agg(F.count("*").alias("together"), F.first("lines").alias("lines"))
-              .where(F.col("together") >= support))
-    beside = work.keep(beside, "beside")
-    common = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
-    told = beside.join(common, "word")
-    share = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
-    bits = F.log2(share * F.lit(docs.count()) / F.col("lines"))
+    near = lines.join(often, "value").select("value", "same", "lines", F.explode(_words(F.col("line"))).alias("word"))
+    beside = work.keep(near.groupBy("value", "word").agg(F.count("*").alias("together"), F.first("lines").alias("lines"))
+                       .where(F.col("together") >= support), "beside")
+    held = (near.join(beside.select("value", "word"), ["value", "word"], "left_semi").join(holders, ["value", "same"])
+            .groupBy("value", "word").agg(F.count_distinct("source").alias("held")))
+    texts = docs.select("text", F.xxhash64("text").alias("source"))
+    copies = work.keep(texts.groupBy("source").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    common = (texts.join(copies, "source", "left").select(F.explode(_words(F.col("text"))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+              .groupBy("word").agg(F.round(F.sum("part")).alias("texts")))
+    told = beside.join(held, ["value", "word"]).join(common, "word")
+    share = F.col("together") / (F.col("together") + F.greatest(F.col("texts") - F.col("held"), F.lit(0.0)))
+    different = docs.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    bits = F.log2(share * F.lit(different) / F.col("lines"))
     return work.keep(told.groupBy("word").agg(F.max(bits).alias("bits"), F.max(share).alias("share"))
                      .where((F.col("bits") >= BITS) & (F.col("share") >= GENERALISE)), "telling")
 
