@@ -31,9 +31,9 @@ WIDTH = 5
 SIMILARITY = 75
 BANDS, ROWS = 8, 2
 #: Words of a paragraph, at least; shorter lines are headings and phrases that repeat by nature.
-LEAST_WORDS = 40
+LEAST_WORDS = 15
 #: Copied passages of so many words are always found inside other text, and none shorter than a run of words.
-PASSAGE_WORDS, RUN_WORDS = 50, 34
+PASSAGE_WORDS, RUN_WORDS = 29, 15
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -59,11 +59,12 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], width: int, least: int) -> It
                 batch.column("id").take(pa.array(text + row)),
                 pa.array(place[words.starts[words.first[long]]] - place[offsets[text]]),
                 pa.array(place[words.ends[words.first[long + 1] - 1]] - place[offsets[text]]),
+                pa.array(np.diff(words.first)[long].astype(np.int64)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array(list(keys.T.view(np.int64)), pa.list_(pa.int64())),
                 pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc", "start", "end", "size", "same", "bands", "bits"])
+                ["doc", "start", "end", "words", "size", "same", "bands", "bits"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,16 +86,17 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("id").take(pa.array(text + row)),
                 pa.array(place[words.starts[word]] - place[offsets[text]]),
                 pa.array(place[words.ends[word + RUN_WORDS - 1]] - place[offsets[text]]),
-                pa.array(runs[chosen].view(np.int64))], ["doc", "start", "end", "same"])
+                pa.array((chosen - first[text]).astype(np.int64)),
+                pa.array(runs[chosen].view(np.int64))], ["doc", "start", "end", "word", "same"])
 
 
 def _copied_passages(docs: DataFrame, paragraphs: DataFrame, work: WorkTables) -> DataFrame:
     """Passages that other documents hold too, but for those inside the given paragraphs."""
-    runs = work.keep(docs.mapInArrow(_runs, "doc long, start long, end long, same long"), "runs")
+    runs = work.keep(docs.mapInArrow(_runs, "doc long, start long, end long, word long, same long"), "runs")
     shared = work.keep(runs.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                        .where("first < last").select("same", "first"), "copied")
     known = paragraphs.select(F.col("id").alias("doc"), F.col("start").alias("from"), F.col("end").alias("to"))
-    copied = work.keep(runs.join(shared, "same").select("doc", "start", "end", "first").distinct(), "passages")
+    copied = work.keep(runs.join(shared, "same").select("doc", "start", "end", "word", "first").distinct(), "passages")
     copied = copied.join(known, (copied["doc"] == known["doc"]) & (F.col("start") >= F.col("from")) & (F.col("end") <= F.col("to")),
                          "left_anti")
     order = Window.partitionBy("doc").orderBy("start", "end")
@@ -102,15 +104,16 @@ def _copied_passages(docs: DataFrame, paragraphs: DataFrame, work: WorkTables) -
     opens = copied.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
     return (opens.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                           F.min("first").alias("component"))
-            .select(F.col("doc").alias("id"), "start", "end", "component", (F.col("component") == F.col("doc")).alias("keep")))
+                                           F.min("first").alias("component"),
+                                           (F.max("word") - F.min("word") + RUN_WORDS).alias("words"))
+            .select(F.col("doc").alias("id"), "start", "end", "component", (F.col("component") == F.col("doc")).alias("keep"), "words"))
 
 
 def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY,
                         least_words: int = LEAST_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every paragraph that has a near copy, and copied passages: ``id``, ``start``, ``end`` (characters), ``component``, ``keep``.
+    """Every paragraph that has a near copy, and copied passages: ``id``, ``start``, ``end`` (characters), ``component``, ``keep``, ``words``.
 
-    Paragraphs are lines of at least ``least_words`` words. ``component`` is the smallest id of a document with one of
+    Paragraphs are lines of at least ``least_words`` words; ``words`` lets callers leave out more of the short ones. ``component`` is the smallest id of a document with one of
     the near copies. Its first paragraph there has ``keep`` set; the others can be removed. Paragraphs that repeat
     within a document count too. Passages copied into other text follow as rows of their own and may overlap
     paragraphs; ``component`` is the smallest id of a document with a part of the passage, which keeps it. Null and empty texts have none, rows without an id are left out, and a
@@ -119,7 +122,7 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH
     work = WorkTables(spark, "paragraphs")
     docs = documents_of(docs, id_column, text_column)
     units = docs.mapInArrow(lambda batches: _paragraphs(batches, width, least_words),
-                            "doc long, start long, end long, size long, same binary, bands array<long>, bits array<long>")
+                            "doc long, start long, end long, words long, size long, same binary, bands array<long>, bits array<long>")
     units = work.keep(units.withColumn("id", F.monotonically_increasing_id()), "units")
     nodes = work.keep(units.groupBy("same").agg(F.min("id").alias("id"), F.first("size").alias("size"),
                                                 F.first("bands").alias("bands"), F.first("bits").alias("bits")), "nodes")
@@ -133,10 +136,10 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH
     groups = link_groups(posts.select("id", "size", "bits", F.lit(1).alias("needed"), "list", F.col("size").alias("rest")), texts, work, width, similarity)
     named = work.keep(nodes.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                       .select("same", F.coalesce("component", "id").alias("node")), "named")
-    members = work.keep(units.select("doc", "start", "end", "same").join(named, "same"), "members")
+    members = work.keep(units.select("doc", "start", "end", "words", "same").join(named, "same"), "members")
     firsts = work.keep(members.groupBy("node").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first")).where("n > 1"), "firsts")
     found = work.keep(members.join(firsts, "node").select(
         F.col("doc").alias("id"), "start", "end", F.col("first.doc").alias("component"),
-        (F.struct("doc", "start") == F.col("first")).alias("keep")), "found")
+        (F.struct("doc", "start") == F.col("first")).alias("keep"), "words"), "found")
     return found.union(_copied_passages(docs, found, work))
