@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agrolake.llm.decontamination import benchmark_leaks
 from agrolake.llm.jaccard_join import ngram_jaccard_groups
 from agrolake.llm.licenses import license_spans
+from agrolake.llm.mixing import cycled_weights, mix_sources
 from agrolake.llm.nearest import nearest_neighbours
 from agrolake.llm.packing import pack_documents
 from agrolake.llm.paragraphs import repeated_paragraphs
@@ -103,3 +104,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr(
         "id AS doc_id", *[f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS],
         f"sha2({joined.format(base)}, 256) AS base_sha256", f"{joined.format('spans')} AS spans")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's share in a mix of one and a half times all words, weighted by source."""
+    docs = _table(spark, data_dir, "documents")
+    weights = cycled_weights(docs, cycle=(3, 1, 2), tilts=(-0.5, 0.5, 0.0))
+    mixture = mix_sources(spark, docs, weights, share=1.5, most=2.0)
+    return mixture.groupBy(F.col("id").alias("doc_id"), "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.min("position").alias("first_position"))
