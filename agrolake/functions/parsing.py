@@ -20,11 +20,11 @@ from agrolake.schemas import MEASURE_TYPES, NAME_COLUMNS
 DEFAULT_NOW = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 # A plain decimal number: optional sign, digits with an optional fraction,
-# no thousands separators and no exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-PADDED_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-LOOSE_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# no thousands separators and no exponent. ``$`` would allow a final line break.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+PADDED_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+LOOSE_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c) -> Column:

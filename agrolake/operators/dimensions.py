@@ -65,47 +65,75 @@ def batch_attribute(rows: DataFrame, name_col: str, attr_col: str, batch_col: st
     return counts.groupBy(batch_col, name_col).agg(pick.alias(attr_col))
 
 
-def _changes(per_batch: DataFrame, name_col: str, attr_col: str, batch_col: str) -> DataFrame:
-    """Marks the batches where a name first appears or its attribute changes."""
-    w = Window.partitionBy(name_col).orderBy(batch_col)
+def _changes(per_batch: DataFrame, name_col: str, attr_col: str, batch_col: str,
+             stored: DataFrame | None) -> DataFrame:
+    """The batches' rows behind the stored ones, marking where a name is new or its attribute changes.
+
+    Stored rows have no batch, so they come first; ``__stored`` holds them whole.
+    """
+    rows = per_batch.select(name_col, attr_col, batch_col)
+    if stored is None:
+        rows = rows.withColumn("__stored", F.lit(None))
+    else:
+        rows = rows.unionByName(stored.select(
+            name_col, attr_col, F.struct(*stored.columns).alias("__stored")), allowMissingColumns=True)
+    w = Window.partitionBy(name_col).orderBy(F.col(batch_col).asc_nulls_first())
     prev = F.lag(F.struct(F.col(attr_col).alias("a")), 1).over(w)
-    return per_batch.withColumn(
-        "__changed", prev.isNull() | ~prev.getField("a").eqNullSafe(F.col(attr_col)))
+    return rows.withColumn("__changed", F.col(batch_col).isNotNull() & (
+        prev.isNull() | ~prev.getField("a").eqNullSafe(F.col(attr_col))))
 
 
 def scd_type1_history(per_batch: DataFrame, name_col: str, attr_col: str, id_col: str,
-                      batch_col: str) -> DataFrame:
+                      batch_col: str, stored: DataFrame | None = None) -> DataFrame:
     """Type 1 dimension after applying every batch in order, computed at once.
 
     Each name keeps the key and inserted time of its first batch, takes the
     attribute of its last batch, and its updated time is the last batch in
-    which the attribute changed. Keys number names by first batch, then name.
+    which the attribute changed. Keys number names by first batch, then name,
+    after those of the ``stored`` dimension that the batches are applied to.
     """
-    marked = _changes(per_batch, name_col, attr_col, batch_col)
+    marked = _changes(per_batch, name_col, attr_col, batch_col, stored)
     per_name = marked.groupBy(name_col).agg(
         F.min(batch_col).alias(INSERTED),
-        F.max_by(attr_col, batch_col).alias(attr_col),
-        F.max(F.when(F.col("__changed"), F.col(batch_col))).alias(UPDATED))
-    keyed = assign_dense_keys(per_name, [INSERTED, name_col], id_col)
-    return keyed.select(name_col, attr_col, id_col, INSERTED, UPDATED)
+        F.max(F.struct(batch_col, attr_col))[attr_col].alias(attr_col),
+        F.max(F.when(F.col("__changed"), F.col(batch_col))).alias(UPDATED),
+        F.max("__stored").alias("__stored"))
+    fresh = per_name.where("__stored IS NULL")
+    keyed = assign_dense_keys(fresh, [INSERTED, name_col], id_col, offset=max_key(stored, id_col) if stored is not None else 0)
+    columns = [name_col, attr_col, id_col, INSERTED, UPDATED]
+    if stored is None:
+        return keyed.select(columns)
+    old = F.col("__stored")
+    return keyed.select(columns).union(per_name.where("__stored IS NOT NULL").select(
+        name_col, attr_col, old[id_col], old[INSERTED], F.coalesce(F.col(UPDATED), old[UPDATED])))
 
 
 def scd_type2_history(per_batch: DataFrame, name_col: str, attr_col: str, id_col: str,
-                      batch_col: str) -> DataFrame:
+                      batch_col: str, stored: DataFrame | None = None) -> DataFrame:
     """Type 2 dimension after applying every batch in order, computed at once.
 
     A version opens at a name's first batch and at each batch whose attribute
     differs from the previous one (NULL is a value); it ends where the next
-    opens. Keys number versions by start, then name, with no gaps.
+    opens. Keys number versions by start, then name, with no gaps, after those of
+    the ``stored`` dimension that the batches are applied to. Of that only the open versions
+    are compared; closed ones stay as they are.
     """
-    marked = _changes(per_batch, name_col, attr_col, batch_col).where("__changed")
-    w = Window.partitionBy(name_col).orderBy(batch_col)
+    open_rows = stored.where("end_date IS NULL") if stored is not None else None
+    marked = _changes(per_batch, name_col, attr_col, batch_col, open_rows).where("__changed OR __stored IS NOT NULL")
+    w = Window.partitionBy(name_col).orderBy(F.col(batch_col).asc_nulls_first())
     versions = marked.select(name_col, attr_col, F.col(batch_col).alias("start_date"),
-                             F.lead(batch_col).over(w).alias("end_date"))
-    keyed = assign_dense_keys(versions, ["start_date", name_col], id_col)
-    return keyed.select(name_col, attr_col, id_col, "start_date", "end_date",
-                        F.col("start_date").alias(INSERTED),
-                        F.coalesce("end_date", "start_date").alias(UPDATED))
+                             F.lead(batch_col).over(w).alias("end_date"), "__stored")
+    keyed = assign_dense_keys(versions.where("__stored IS NULL").drop("__stored"), ["start_date", name_col], id_col,
+                              offset=max_key(stored, id_col) if stored is not None else 0)
+    fresh = keyed.select(name_col, attr_col, id_col, "start_date", "end_date",
+                         F.col("start_date").alias(INSERTED),
+                         F.coalesce("end_date", "start_date").alias(UPDATED))
+    if stored is None:
+        return fresh
+    old = F.col("__stored")
+    compared = versions.where("__stored IS NOT NULL").select(
+        name_col, attr_col, old[id_col], old["start_date"], "end_date", old[INSERTED], F.coalesce(F.col("end_date"), old[UPDATED]))
+    return fresh.union(compared).union(stored.where("end_date IS NOT NULL").select(fresh.columns))
 
 
 def detect_changes(batch: DataFrame, current: DataFrame, name_col: str,

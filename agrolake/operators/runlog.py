@@ -35,6 +35,9 @@ def _micros(value: datetime) -> int:
     return int(value.timestamp()) * 1_000_000 + value.microsecond
 
 
+EPOCH_MICROS = _micros(EPOCH_START)
+
+
 def micros_literal(micros: int) -> Column:
     """A timestamp literal from microseconds since the epoch (folded at plan time)."""
     return F.timestamp_micros(F.lit(micros))

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrolake.functions.parsing import DEFAULT_NOW, timestamp_literal
+from agrolake.functions.parsing import DEFAULT_NOW, timestamp_literal, type_price_rows
 from agrolake.operators import dimensions, merge, runlog
 from agrolake.operators.runlog import SCD1_PROCESS, SCD2_PROCESS
 from agrolake.plans.loads import silver_rows
 from agrolake.plans.sql_parts import NOW_SQL, TYPED_PRICES
-from agrolake.schemas import SILVER_COLUMNS
+from agrolake.schemas import RUN_LOG_SCHEMA, SILVER_COLUMNS
 from agrolake.session import new_work_dir
 from agrolake.sources import tables
 from agrolake.sources.datasets import price_reports
+from agrolake.sources.versions import VersionedTable
 
 BATCH = "source_file_load_date"
 REGROUP_NOW = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -26,26 +28,62 @@ def product_groups_per_batch(prices: DataFrame) -> DataFrame:
     return dimensions.batch_attribute(prices, "product_name", "productgroup_name", BATCH)
 
 
-def _log_batches(prices: DataFrame, process: str, log_path: str) -> None:
-    """One ``Completed`` row per load batch applied."""
-    batches = prices.select(F.col(BATCH).alias("processed_table_datetime")).distinct()
-    runlog.append_log(batches.select(
-        F.lit(process).alias("process_name"),
-        F.lit(None).cast("date").alias("processed_file_table_date"),
-        F.lit(runlog.COMPLETED).alias("process_status"),
-        "processed_table_datetime"), log_path)
+class ProductHistory:
+    """A slowly changing product dimension that is kept by one loading process.
+
+    Each run folds the batches loaded since the last one into the stored dimension, all at once, and logs each batch. The
+    dimension's own versions are named after the greatest load time they hold, so a run that stopped between the data and
+    the log applies nothing twice; the next run logs what is missing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, process: str, fold: Callable[..., DataFrame], schema: str):
+        self.spark, self.process, self.fold = spark, process, fold
+        self.table = VersionedTable(spark, f"{root}/dim_product", spark.createDataFrame([], schema).schema)
+        self.log_path = f"{root}/run_log"
+
+    def run(self, prices: DataFrame) -> DataFrame:
+        applied = self.table.log().agg(F.max(F.col("change").cast("long"))).first()[0]
+        mark = runlog.EPOCH_MICROS if applied is None else applied
+        batch = runlog.incremental_slice(prices, mark)
+        until = batch.agg(F.max(F.unix_micros(BATCH))).first()[0]
+        if until is not None:
+            # The first load has nothing stored to compare with.
+            stored = None if applied is None else self.table.read()
+            self.table.replace(self.fold(product_groups_per_batch(batch), "product_name", "productgroup_name", "product_id",
+                                         BATCH, stored), change=str(until))
+        self._log_batches(prices, until or mark)
+        return self.table.read()
+
+    def _log_batches(self, prices: DataFrame, until: int) -> None:
+        """One ``Completed`` row per load batch applied and not yet logged."""
+        log = tables.read_or_empty(self.spark, self.log_path, RUN_LOG_SCHEMA)
+        logged = runlog.high_water_mark_micros(log, self.process)
+        batches = runlog.incremental_slice(prices, logged).where(F.col(BATCH) <= runlog.micros_literal(until)).select(
+            F.col(BATCH).alias("processed_table_datetime")).distinct()
+        runlog.append_log(batches.select(
+            F.lit(self.process).alias("process_name"),
+            F.lit(None).cast("date").alias("processed_file_table_date"),
+            F.lit(runlog.COMPLETED).alias("process_status"),
+            "processed_table_datetime"), self.log_path)
+
+
+def current_products(spark: SparkSession, root: str) -> ProductHistory:
+    """Type 1: one row per product name, with its latest group."""
+    return ProductHistory(spark, root, SCD1_PROCESS, dimensions.scd_type1_history, (
+        "product_name string, productgroup_name string, product_id bigint, lakehouse_inserted_date timestamp, "
+        "lakehouse_updated_date timestamp"))
+
+
+def product_versions(spark: SparkSession, root: str) -> ProductHistory:
+    """Type 2: one row per product name and group it had, with the time it was valid."""
+    return ProductHistory(spark, root, SCD2_PROCESS, dimensions.scd_type2_history, (
+        "product_name string, productgroup_name string, product_id bigint, start_date timestamp, end_date timestamp, "
+        "lakehouse_inserted_date timestamp, lakehouse_updated_date timestamp"))
 
 
 def scd_type1_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current group of each product name after every load batch, in order."""
-    work = new_work_dir(spark, "scd_type1_product")
-    prices = price_reports(spark, data_dir)
-    per_batch = product_groups_per_batch(prices)
-    dim = dimensions.scd_type1_history(per_batch, "product_name", "productgroup_name",
-                                       "product_id", BATCH)
-    published = tables.replace_table(spark, dim, f"{work}/dim_product_scd1")
-    _log_batches(prices, SCD1_PROCESS, f"{work}/run_log")
-    return published
+    return current_products(spark, new_work_dir(spark, "scd_type1_product")).run(price_reports(spark, data_dir))
 
 
 _BATCH_GROUPS_SQL = """
@@ -71,14 +109,7 @@ FROM f"""
 
 def scd_type2_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full history of each product name's group as versions with validity."""
-    work = new_work_dir(spark, "scd_type2_product")
-    prices = price_reports(spark, data_dir)
-    per_batch = product_groups_per_batch(prices)
-    dim = dimensions.scd_type2_history(per_batch, "product_name", "productgroup_name",
-                                       "product_id", BATCH)
-    published = tables.replace_table(spark, dim, f"{work}/dim_product_scd2")
-    _log_batches(prices, SCD2_PROCESS, f"{work}/run_log")
-    return published
+    return product_versions(spark, new_work_dir(spark, "scd_type2_product")).run(price_reports(spark, data_dir))
 
 
 SCD_TYPE2_PRODUCT_SQL = _BATCH_GROUPS_SQL + """,
@@ -92,6 +123,47 @@ SELECT product_name, productgroup_name,
        coalesce(end_date, start_date) AS lakehouse_updated_date
 FROM v"""
 
+
+def arrivals_by_group(prices: DataFrame, versions: DataFrame) -> DataFrame:
+    """Arrivals per product group as it was when the prices were loaded, and as it is today.
+
+    Prices are first summed per product and load. Sorted by time among the versions, each sum then takes the group of the
+    last version before it, so versions are never paired with prices.
+    """
+    loads = prices.where("product_name IS NOT NULL").groupBy("product_name", F.col(BATCH).alias("at")).agg(
+        F.coalesce(F.sum("arrival_in_tonnes"), F.lit(0)).cast("decimal(28,2)").alias("tonnes"))
+    opened = versions.select("product_name", F.col("start_date").alias("at"), F.struct("productgroup_name").alias("version"))
+    # A version is valid from its start on: at equal times it comes first.
+    past = Window.partitionBy("product_name").orderBy("at", F.col("version").isNull())
+    rows = loads.unionByName(opened, allowMissingColumns=True).select(
+        "tonnes", F.last("version", ignorenulls=True).over(past).alias("was"),
+        F.last("version", ignorenulls=True).over(past.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("now"))
+    none = F.lit(0).cast("decimal(28,2)")
+    sides = F.explode(F.array(F.struct(F.col("was").alias("version"), F.col("tonnes").alias("was"), none.alias("now")),
+                              F.struct(F.col("now").alias("version"), none.alias("was"), F.col("tonnes").alias("now"))))
+    return (rows.where("tonnes IS NOT NULL").select(sides.alias("side"))
+            .groupBy(F.col("side.version.productgroup_name").alias("productgroup_name"))
+            .agg(F.sum("side.was").cast("decimal(28,2)").alias("tonnes_as_was"),
+                 F.sum("side.now").cast("decimal(28,2)").alias("tonnes_as_is")))
+
+
+def regrouped_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per product group under the groups valid at load time and under today's."""
+    return arrivals_by_group(type_price_rows(price_reports(spark, data_dir)), scd_type2_product(spark, data_dir))
+
+
+REGROUPED_ARRIVALS_SQL = f"""
+WITH v AS ({SCD_TYPE2_PRODUCT_SQL}),
+p AS (SELECT w.productgroup_name AS was, o.productgroup_name AS now, coalesce(arrival_in_tonnes, 0) AS tonnes
+      FROM ({TYPED_PRICES}) t
+      JOIN v w ON w.product_name = t.product_name AND w.start_date <= t.source_file_load_date
+        AND (w.end_date IS NULL OR w.end_date > t.source_file_load_date)
+      JOIN v o ON o.product_name = t.product_name AND o.end_date IS NULL)
+SELECT productgroup_name, CAST(sum(was) AS DECIMAL(28,2)) AS tonnes_as_was, CAST(sum(now) AS DECIMAL(28,2)) AS tonnes_as_is
+FROM (SELECT was AS productgroup_name, tonnes AS was, 0 AS now FROM p
+      UNION ALL SELECT now, 0, tonnes FROM p)
+GROUP BY productgroup_name"""
+
 UPSERT_KEYS = ["date_of_pricing", "row_id"]
 
 
@@ -143,12 +215,13 @@ WHERE rn = 1"""
 def update_regroup_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the group of every silver row of 'Onion' to 'Vegetables', in place."""
     path = f"{new_work_dir(spark, 'update_regroup_product')}/silver"
-    silver_rows(price_reports(spark, data_dir), DEFAULT_NOW).write.parquet(path)
-    return tables.update_table(spark, path, lambda silver: merge.update_where(
+    silver = tables.replace_table(spark, silver_rows(price_reports(spark, data_dir), DEFAULT_NOW), path)
+    regrouped = merge.update_where(
         silver,
         {"productgroup_name": F.lit("Vegetables"),
          "lakehouse_updated_date": timestamp_literal(REGROUP_NOW)},
-        F.col("product_name") == "Onion"))
+        F.col("product_name") == "Onion")
+    return tables.replace_table(spark, regrouped, path, change="onion-to-vegetables")
 
 
 UPDATE_REGROUP_PRODUCT_SQL = f"""

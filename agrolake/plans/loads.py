@@ -24,6 +24,7 @@ from agrolake.schemas import (BRONZE_SCHEMA, MEASURES, RUN_LOG_SCHEMA, SILVER_CO
 from agrolake.session import new_work_dir
 from agrolake.sources import files, tables
 from agrolake.sources.datasets import price_reports, run_log
+from agrolake.sources.versions import VersionedTable
 
 DATE_START = date(2023, 1, 1)
 DATE_END = date(2025, 12, 31)
@@ -148,7 +149,7 @@ def load_facts(lake: Lakehouse, silver: DataFrame, now: datetime = DEFAULT_NOW)
     ts = timestamp_literal(now)
     dims = {name: (lake.read_dim(name), keys, key_col)
             for name, (keys, key_col) in DIMENSIONS.items()}
-    calendar = lake.spark.read.parquet(lake.date_dim).select(
+    calendar = VersionedTable(lake.spark, lake.date_dim).read().select(
         F.col("calendar_date").alias("date_of_pricing"), "date_id")
     dims = {"date": (calendar, ["date_of_pricing"], "date_id"), **dims}
     keyed = facts.fact_rows(batch, dims, MEASURES)

@@ -57,19 +57,20 @@ def table_as_select(spark: SparkSession, name: str, path: str, query: str,
 def register_lakehouse(spark: SparkSession, lake, prefix: str = "") -> list[str]:
     """Expose the folders of a ``Lakehouse`` run as tables of the layer schemas."""
     from agrolake.sources import tables
+    from agrolake.sources.versions import VersionedTable
 
     create_layers(spark, prefix)
     wanted = {
         f"{prefix}processrunlogs.run_log": lake.log,
         f"{prefix}silver.prices": lake.silver,
         f"{prefix}gold.fact_prices": lake.fact,
-        f"{prefix}gold.dim_date": lake.date_dim,
+        f"{prefix}gold.dim_date": VersionedTable(spark, lake.date_dim).folder(),
         **{f"{prefix}gold.dim_{d}": lake.dim_path(d)
            for d in ("state", "market", "variety", "product")},
     }
     made = []
     for name, path in wanted.items():
-        if tables.path_exists(spark, path):
+        if path and tables.path_exists(spark, path):
             external_table(spark, name, path)
             made.append(name)
     return made

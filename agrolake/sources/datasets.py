@@ -3,7 +3,8 @@
 A data folder holds one Parquet dataset per table: ``price_reports`` (bronze
 price rows), ``price_events`` (the JSON price feed, typed), ``geo_responses``
 and ``weather_responses`` (answers of the place-search and weather services)
-and ``run_log`` (progress rows of the loading processes). Reads name the
+and ``run_log`` (progress rows of the loading processes). ``web_answers`` logs
+web requests and what came back, for runs that replay them. Reads name the
 columns they need so that Spark prunes the scan.
 """
 
@@ -11,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("price_reports", "price_events", "geo_responses", "weather_responses", "run_log")
+TABLES = ("price_reports", "price_events", "geo_responses", "weather_responses", "run_log",
+          "web_answers")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,3 +42,7 @@ def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_log")
+
+
+def web_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "web_answers")

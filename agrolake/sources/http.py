@@ -25,6 +25,12 @@ from agrolake.session import ship_package
 
 Fetch = Callable[[str], tuple[int, str | None]]
 
+#: Answers a table of requests: adds ``status`` and ``body``, null where there is no answer.
+Ask = Callable[[DataFrame], DataFrame]
+
+#: Requests that one task sends, one after another, unless told otherwise.
+TASK_REQUESTS = 50
+
 
 def fetch_url(url: str, timeout: float = 30.0, retries: int = 3,
               backoff: float = 1.0) -> tuple[int, str | None]:
@@ -49,12 +55,14 @@ def fetch_url(url: str, timeout: float = 30.0, retries: int = 3,
 
 def rest_lookup(df: DataFrame, url_col: str, fetch: Fetch | None = None,
                 partitions: int | None = None) -> DataFrame:
-    """One request per distinct input row; each row comes back with status and body."""
+    """One request per distinct input row; each row comes back with status and body.
+
+    Without ``partitions`` the number of tasks follows from the number of requests.
+    """
     fetch = fetch or fetch_url
     ship_package(df.sparkSession)
     requests = df.distinct()
-    if partitions:
-        requests = requests.repartition(partitions)
+    requests = requests.repartition(partitions or -(-requests.count() // TASK_REQUESTS) or 1)
     schema = T.StructType(requests.schema.fields + [
         T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())])
 
@@ -69,6 +77,36 @@ def rest_lookup(df: DataFrame, url_col: str, fetch: Fetch | None = None,
     return requests.mapInPandas(call, schema)
 
 
+def recorded_answers(tries: DataFrame) -> Ask:
+    """Answer requests from a log of earlier tries (``url``, ``status``, ``fetched_at``, ``body``).
+
+    The answer is the body of the latest try with status 200 (ties: the first body in code-point order). The status is that
+    of the answer or, without one, of the last try. Requests that were never tried have neither.
+    """
+    def ask(requests: DataFrame) -> DataFrame:
+        answered = (F.col("status") == 200) & F.col("body").isNotNull()
+        latest = F.min(F.when(answered, F.struct((-F.unix_micros("fetched_at")).alias("age"), "body")))["body"]
+        last = F.max(F.struct("fetched_at", "status"))["status"]
+        found = (tries.join(requests.select("url").distinct(), "url", "left_semi").groupBy("url")
+                 .agg(latest.alias("body"), last.alias("last")))
+        return requests.join(found.select("url", F.when(F.col("body").isNotNull(), 200).otherwise(F.col("last")).alias("status"),
+                                          "body"), "url", "left").select(*requests.columns, "status", "body")
+    return ask
+
+
+def csv_lines(bodies: DataFrame, columns: list[str], body_col: str = "body") -> DataFrame:
+    """The lines below the header of each CSV body, as text columns beside the other columns.
+
+    Fields may be quoted, with quotes inside doubled; an empty field is null. Empty lines are skipped. ``malformed`` holds a
+    line whole if it doesn't have exactly the given columns, and ``line`` its number, the header being 0.
+    """
+    kept = [c for c in bodies.columns if c != body_col]
+    lines = bodies.select(*kept, F.posexplode(F.split(body_col, "\\r?\\n")).alias("line", "text")).where("line > 0 AND text != ''")
+    schema = ", ".join(f"{c} string" for c in [*columns, "malformed"])
+    options = {"escape": '"', "nullValue": "", "emptyValue": "", "columnNameOfCorruptRecord": "malformed"}
+    return lines.select(*kept, "line", F.inline(F.array(F.from_csv("text", F.lit(schema), options))))
+
+
 def open_url(url: str, timeout: float = 60.0) -> io.TextIOBase:
     """A text stream of a URL's body (``http``, ``https`` or ``file``)."""
     resp = urllib.request.urlopen(url, timeout=timeout)

@@ -9,9 +9,10 @@ re-run task would ask the service again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,13 +24,23 @@ WEATHER_ANSWER_SCHEMA = T.StructType(
     [f for f in WEATHER_RESPONSE_SCHEMA.fields if f.name != "market_name"])
 
 
-def geocoding_requests(markets: DataFrame, base_url: str, candidates: int,
-                       language: str = "en", name_col: str = "market_name") -> DataFrame:
-    """One request per distinct non-NULL market name, the name URL-encoded."""
+def percent_encoded(text: str) -> Column:
+    """Text for a URL: UTF-8 bytes as ``%XX``, except ASCII letters, digits and ``-._~``."""
+    encoded = F.url_encode(text)
+    for form, plain in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(form), F.lit(plain))
+    return encoded
+
+
+def geocoding_requests(markets: DataFrame, base_url: str, candidates: int | None = None,
+                       language: str = "en", name_col: str = "market_name",
+                       encode: Callable[[str], Column] = F.url_encode) -> DataFrame:
+    """One request per distinct non-NULL market name, for all candidates or so many."""
     names = markets.select(F.col(name_col).alias("market_name")).where(
         F.col("market_name").isNotNull()).distinct()
-    url = F.concat(F.lit(f"{base_url}?name="), F.url_encode("market_name"),
-                   F.lit(f"&count={candidates}&language={language}&format=json"))
+    count = f"&count={candidates}" if candidates else ""
+    url = F.concat(F.lit(f"{base_url}?name="), encode("market_name"),
+                   F.lit(f"{count}&language={language}&format=json"))
     return names.select("market_name", url.alias("url"))
 
 
@@ -48,11 +59,12 @@ def ingest_geocoding(markets: DataFrame, base_url: str, candidates: int, fetch:
 
 
 def weather_request_urls(requests: DataFrame, base_url: str,
-                         measures: tuple[str, ...] = DAILY_MEASURES) -> DataFrame:
+                         measures: tuple[str, ...] = DAILY_MEASURES, coordinate: str = "%s",
+                         timezone: str | None = "GMT") -> DataFrame:
     """The daily-weather URL of each (market, latitude, longitude, start, end) request."""
     url = F.format_string(
-        f"{base_url}?latitude=%s&longitude=%s&start_date=%s&end_date=%s"
-        f"&daily={','.join(measures)}&timezone=GMT",
+        f"{base_url}?latitude={coordinate}&longitude={coordinate}&start_date=%s&end_date=%s"
+        f"&daily={','.join(measures)}" + (f"&timezone={timezone}" if timezone else ""),
         F.col("latitude"), F.col("longitude"),
         F.date_format("start_date", "yyyy-MM-dd"), F.date_format("end_date", "yyyy-MM-dd"))
     return requests.withColumn("url", url)

@@ -1,20 +1,16 @@
-"""Path-based Parquet tables: append, idempotent batch append, staged replace.
+"""Path-based Parquet tables: append, idempotent batch append, replace.
 
 Plain Parquet has no transactions, so every mutation is written so that a
 failure at any point can be retried:
 
 * ``append_run`` partitions rows by the run that wrote them and overwrites
   only that partition, so a retried run replaces its own output.
-* ``replace_table`` writes the complete new state to a staging folder first
-  and only then overwrites the target from it; a rerun after a failure in the
-  second step republishes the finished staging copy. A target is therefore
-  never overwritten while it is being read.
+* ``replace_table`` writes the complete new state to a folder of its own and
+  then switches the table to it, so a target is never overwritten while it is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,38 +73,10 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.parquet(path).select(*schema.fieldNames())
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` through a staging copy.
-
-    ``df`` may read the target itself. Returns the published table.
-    """
-    staging = f"{path.rstrip('/')}.staging"
-    df.write.mode("overwrite").parquet(staging)
-    publish_staging(spark, path)
-    return spark.read.parquet(path)
-
-
-def update_table(spark: SparkSession, path: str,
-                 change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace the table at ``path`` with ``change`` of its rows.
+def replace_table(spark: SparkSession, df: DataFrame, path: str, change: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df``, which may read the table itself; returns it.
 
-    An interrupted publish is finished before the table is read, so a retry never starts
-    from a half-written target.
+    ``VersionedTable`` tells how. A ``change`` with a name is applied once, however often it is retried.
     """
-    recover_table(spark, path)
-    return replace_table(spark, change(spark.read.parquet(path)), path)
-
-
-def publish_staging(spark: SparkSession, path: str) -> None:
-    """Overwrite ``path`` from its finished staging copy."""
-    staging = f"{path.rstrip('/')}.staging"
-    if not is_complete(spark, staging):
-        raise RuntimeError(f"no complete staging copy for {path}")
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-
-
-def recover_table(spark: SparkSession, path: str) -> None:
-    """After a failure between staging and publishing, finish the publish."""
-    staging = f"{path.rstrip('/')}.staging"
-    if is_complete(spark, staging) and not is_complete(spark, path):
-        publish_staging(spark, path)
+    from agrolake.sources.versions import VersionedTable
+    return VersionedTable(spark, path).replace(df, change)

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("price_reports", "price_events", "geo_responses", "weather_responses", "run_log")
+TABLES = ("price_reports", "price_events", "geo_responses", "weather_responses", "run_log", "web_answers")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

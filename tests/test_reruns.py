@@ -11,6 +11,7 @@ from agrolake.schemas import RUN_LOG_SCHEMA
 from agrolake.session import new_work_dir
 from agrolake.sources import tables
 from agrolake.sources.datasets import price_reports
+from agrolake.sources.versions import VERSION, VersionedTable
 from tests.oracle import spark_rows
 
 
@@ -178,8 +179,27 @@ def test_a_merge_starts_over_in_a_folder_without_data(spark, odd_dir):
     assert merge.read_merged(spark, path, history.SILVER_COLUMNS).count() > 0
 
 
-def test_an_update_finishes_an_interrupted_publish_first(spark):
-    path = f"{new_work_dir(spark, 'stopped-publish')}/t"
-    spark.range(100).write.parquet(f"{path}.staging")
-    spark.range(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    assert tables.update_table(spark, path, lambda rows: rows.withColumn("id", rows.id + 1)).count() == 100
+def test_a_change_is_applied_once_and_rows_of_a_stopped_one_are_never_read(spark):
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'versions')}/t")
+    table.replace(spark.range(10))
+    # What a change leaves that stopped before its switch.
+    spark.range(99).write.parquet(f"{table.data}/{VERSION}=stopped")
+    for _ in range(3):
+        table.replace(table.read().selectExpr("id * 2 AS id"), change="doubled")
+    assert sorted(r.id for r in table.read().collect()) == [2 * i for i in range(10)]
+    assert table.replace(table.read().where("id < 0")).count() == 0
+
+
+def test_replacing_parts_leaves_the_files_of_others_alone(spark):
+    schema = spark.createDataFrame([], "day int, price int").schema
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'parts')}/t", schema, part="day")
+    assert table.read().count() == 0
+    table.replace_parts(spark.range(40).selectExpr("int(id % 4) AS day", "int(id) AS price"), spark.range(4).selectExpr("int(id)"))
+    before = set(table.read().where("day > 1").inputFiles())
+    # Day 0 gets other rows, day 1 none, and day 4 is new.
+    rows = spark.createDataFrame([(0, -1), (4, -4)], schema)
+    for _ in range(2):
+        table.replace_parts(rows, spark.createDataFrame([(0,), (1,), (4,)], "day int"), change="second")
+    found = sorted((r.day, r.price) for r in table.read().collect())
+    assert found == [(0, -1), *[(2, i) for i in range(2, 40, 4)], *[(3, i) for i in range(3, 40, 4)], (4, -4)]
+    assert before <= set(table.read().where("day > 1").inputFiles())
