@@ -1,36 +1,19 @@
 """Fact load: swap natural keys for dimension keys.
 
 Every lookup is a left join, so a row whose value is NULL or unknown keeps
-a NULL key and is never dropped. A dimension is broadcast only when its
-counted size is under a bound; beyond it the join shuffles on the key
-(adaptive execution splits a hot market's partition).
+a NULL key and is never dropped. Dimensions are read from their stored tables,
+whose sizes Spark knows: it broadcasts the small ones and shuffles on the key of
+others, where adaptive execution splits a hot market's partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is sent whole to every task.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def sized_side(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The join side, marked for broadcast only if its counted rows are under ``max_rows``.
-
-    Otherwise it is marked for a sort-merge join, so an optimistic size
-    estimate can never broadcast it and adaptive execution can split skew.
-    """
-    if side.count() <= max_rows:
-        return F.broadcast(side)
-    return side.hint("merge")
-
-
-def lookup(facts: DataFrame, dim: DataFrame, keys: list[str], key_col: str,
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup(facts: DataFrame, dim: DataFrame, keys: list[str], key_col: str) -> DataFrame:
     """Left join one dimension key onto ``facts`` by exact natural key."""
-    side = sized_side(dim.select(*keys, key_col), max_broadcast_rows)
-    return facts.join(side, keys, "left")
+    return facts.join(dim.select(*keys, key_col), keys, "left")
 
 
 def fact_rows(typed: DataFrame, dims: dict[str, tuple[DataFrame, list[str], str]],

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.sources import tables
+from agrolake.sources.versions import VersionedTable
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -125,8 +126,16 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[st
     _publish(spark, path)
 
 
-def read_merged(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def merge_parts(table: VersionedTable, changes: DataFrame, keys: list[str],
+                reduce: Callable[[DataFrame, list[str]], DataFrame]) -> None:
+    """Merge ``changes`` into the parts of a table that they touch; ``keys`` include the part.
+
+    ``reduce`` is the rule of ``merge_into``. The other parts keep their files, each row is written once, and
+    replayed changes leave the table as it was.
+    """
+    touched = changes.select(table.part).distinct()
+    merged = reduce(table.read_parts(touched).unionByName(changes), keys)
+    table.replace_parts(merged, touched)
 
 
 def update_where(df: DataFrame, assignments: dict[str, Column], cond: Column) -> DataFrame:

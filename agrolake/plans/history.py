@@ -13,7 +13,7 @@ from agrolake.operators import dimensions, merge, runlog
 from agrolake.operators.runlog import SCD1_PROCESS, SCD2_PROCESS
 from agrolake.plans.loads import silver_rows
 from agrolake.plans.sql_parts import NOW_SQL, TYPED_PRICES
-from agrolake.schemas import RUN_LOG_SCHEMA, SILVER_COLUMNS
+from agrolake.schemas import RUN_LOG_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from agrolake.session import new_work_dir
 from agrolake.sources import tables
 from agrolake.sources.datasets import price_reports
@@ -178,20 +178,29 @@ def upsert_reduce(rows: DataFrame, group_keys: list[str] = UPSERT_KEYS) -> DataF
     ).withColumn("lakehouse_updated_date", F.col(BATCH)).select(*SILVER_COLUMNS, *extra)
 
 
-def upsert_prices(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Upsert typed price rows; keys with a NULL part are left out."""
-    rows = (silver_rows(batch, DEFAULT_NOW)
+def current_prices(spark: SparkSession, path: str) -> VersionedTable:
+    """The merged price table at ``path``: one row per pricing day and record number, one part per day."""
+    return VersionedTable(spark, path, SILVER_SCHEMA, part="date_of_pricing")
+
+
+def keyed_prices(batch: DataFrame) -> DataFrame:
+    """Typed price rows with both parts of their key, as the merged table holds them."""
+    return (silver_rows(batch, DEFAULT_NOW)
             .where(F.col("date_of_pricing").isNotNull() & F.col("row_id").isNotNull())
             .withColumn("lakehouse_inserted_date", F.col(BATCH))
             .withColumn("lakehouse_updated_date", F.col(BATCH)))
-    merge.merge_into(spark, path, rows, UPSERT_KEYS, upsert_reduce)
+
+
+def upsert_prices(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Upsert typed price rows; keys with a NULL part are left out."""
+    merge.merge_parts(current_prices(spark, path), keyed_prices(batch), UPSERT_KEYS, upsert_reduce)
 
 
 def merge_upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pricing day and record number, the latest load winning."""
     path = f"{new_work_dir(spark, 'merge_upsert_prices')}/prices_current"
     upsert_prices(spark, path, price_reports(spark, data_dir))
-    return merge.read_merged(spark, path, SILVER_COLUMNS)
+    return current_prices(spark, path).read()
 
 
 MERGE_UPSERT_PRICES_SQL = f"""

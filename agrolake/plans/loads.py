@@ -26,6 +26,7 @@ from agrolake.sources import files, tables
 from agrolake.sources.datasets import price_reports, run_log
 from agrolake.sources.versions import VersionedTable
 
+LOAD_TIME = "source_file_load_date"
 DATE_START = date(2023, 1, 1)
 DATE_END = date(2025, 12, 31)
 
@@ -112,18 +113,24 @@ def load_silver(lake: Lakehouse, bronze: DataFrame, now: datetime = DEFAULT_NOW)
 
 def load_dimensions(lake: Lakehouse, rows: DataFrame, now: datetime = DEFAULT_NOW,
                     names=tuple(DIMENSIONS)) -> None:
-    """Append new members of each dimension from rows newer than the dimension mark."""
+    """Append new members of each dimension from rows newer than the dimension mark.
+
+    The rows are read once: their distinct combinations of names, of which there are few, are written and feed
+    every dimension. Each keeps its latest load time, whose maximum closes the run.
+    """
     mark = runlog.high_water_mark_micros(lake.read_log(), DIMENSION_PROCESS)
-    batch = runlog.incremental_slice(rows, mark)
+    columns = list(dict.fromkeys(key for name in names for key in DIMENSIONS[name][0]))
+    combinations = f"{lake.root}/dimension_names/after={mark}"
+    (runlog.incremental_slice(rows, mark).groupBy(*columns).agg(F.max(LOAD_TIME).alias(LOAD_TIME))
+     .write.mode("overwrite").parquet(combinations))
+    batch = lake.spark.read.parquet(combinations)
     if batch.isEmpty():
         return
-    batch = batch.persist()
     for name in names:
         keys, key_col = DIMENSIONS[name]
         fresh = dimensions.load_dimension(batch, lake.read_dim(name), keys, key_col, now)
         tables.append(fresh, lake.dim_path(name))
     runlog.append_log(runlog.record_run(batch, DIMENSION_PROCESS), lake.log)
-    batch.unpersist()
 
 
 def load_date_dimension(lake: Lakehouse, prices: DataFrame, now: datetime = DEFAULT_NOW,
@@ -399,9 +406,9 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "fact_load", data_dir)
     bronze = price_reports(spark, data_dir)
     # Dimensions over all rows, whatever the dimension process logged before.
-    for name, (keys, key_col) in DIMENSIONS.items():
-        tables.append(dimensions.load_dimension(bronze, lake.read_dim(name), keys, key_col,
-                                                DEFAULT_NOW), lake.dim_path(name))
+    members = Lakehouse(spark, lake.root)
+    members.log = f"{lake.root}/dimension_log"
+    load_dimensions(members, bronze)
     load_date_dimension(lake, bronze)
     load_facts(lake, silver_rows(bronze, DEFAULT_NOW))
     return lake.read_fact()

@@ -94,6 +94,39 @@ FROM (SELECT *, row_number() OVER (PARTITION BY datetime_of_pricing, row_id
 WHERE rn = 1"""
 
 
+class PriceBoard:
+    """A stored board of the latest prices, refreshed from a streaming table of events."""
+
+    def __init__(self, spark: SparkSession, root: str, stream_name: str = "price_event_stream"):
+        self.spark, self.stream_name = spark, stream_name
+        self.table, self.board = f"{root}/events", f"{root}/board"
+        self.checkpoint = f"{root}/checkpoints/events"
+
+    def refresh(self, source: str, fmt: str = "parquet") -> DataFrame:
+        """Take in the events that arrived, then replace the board with one made from the whole table."""
+        events.offer_stream(events.event_stream(self.spark, source, fmt), self.stream_name)
+        try:
+            events.drain(events.file_sink(self.spark.table(self.stream_name), self.table, self.checkpoint))
+        finally:
+            self.spark.catalog.dropTempView(self.stream_name)
+        stored = events.read_sink(self.spark, self.table)
+        return tables.replace_table(self.spark, events.price_board(events.current_records(stored)), self.board)
+
+
+def live_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest and the previous price per market, product and variety of the event stream."""
+    return PriceBoard(spark, new_work_dir(spark, "live_price_board")).refresh(_feed(data_dir))
+
+
+LIVE_PRICE_BOARD_SQL = f"""
+SELECT state_name, market_name, product_name, variety, datetime_of_pricing, row_id, modal_price, previous_modal_price
+FROM (SELECT *, lead(modal_price) OVER k AS previous_modal_price, row_number() OVER k AS place
+      FROM ({APPLY_CHANGES_EVENTS_SQL}) WHERE modal_price > 0 AND NOT isnan(modal_price)
+      WINDOW k AS (PARTITION BY state_name, market_name, product_name, variety
+                   ORDER BY datetime_of_pricing DESC, row_id DESC))
+WHERE place = 1"""
+
+
 def run_streaming(spark: SparkSession, source: str, root: str, fmt: str = "parquet") -> dict:
     """The whole streaming run: ingest, then clean, quarantine and apply changes.
 

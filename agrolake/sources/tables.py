@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    fs, hpath = _fs(spark, path)
+    return [one.getPath().getName() for one in fs.listStatus(hpath)]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A folder a Spark write finished: it carries the success marker."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")

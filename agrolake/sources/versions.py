@@ -6,7 +6,7 @@ file is the switch: readers see all of a change or nothing, a run that stopped h
 reads, and a change that the log already names isn't applied again.
 
 A table without parts is replaced as a whole. One with a ``part`` column (such as the pricing day) is replaced part by part,
-so a change costs what the parts it touches hold. Old versions stay until whoever runs the lakehouse removes them.
+so a change costs what the parts it touches hold. Its parts are days or whole numbers, and never null. Old versions stay until whoever runs the lakehouse removes them.
 A table has one writer at a time.
 """
 
@@ -48,27 +48,36 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         if self.part:
-            return self._read_parts()
+            return self.read_parts()
         folder = self.folder()
         if folder is None:
             return self.spark.createDataFrame([], self.schema)
         return tables.read_or_empty(self.spark, folder, self.schema) if self.schema else self.spark.read.parquet(folder)
 
-    def _read_parts(self) -> DataFrame:
-        if not tables.path_exists(self.spark, self.data):
+    def read_parts(self, parts: DataFrame | None = None) -> DataFrame:
+        """The rows of all parts, or of those named in a one-column table.
+
+        The driver learns one folder per part, so a part should be something like a day, of which there are thousands.
+        """
+        if not tables.path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], self.schema)
+        shown = self.log().groupBy("part").agg(F.max(F.struct("number", "version"))["version"].alias("version"))
+        if parts is not None:
+            shown = shown.join(parts.toDF("part"), "part", "left_semi")
+        folders = [f"{self.data}/{VERSION}={row['version']}/{self.part}={row['part']}"
+                   for row in shown.where("version IS NOT NULL").collect()]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        shown = self.log().groupBy(F.col("part").alias(self.part)).agg(
-            F.max(F.struct("number", "version"))["version"].alias(VERSION))
-        stored = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(VERSION, T.StringType())])).parquet(self.data)
-        # Both are folder names, so the join's small side decides which folders are read.
-        return stored.join(shown, [self.part, VERSION]).select(*self.schema.fieldNames())
+        return (self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*folders)
+                .select(*self.schema.fieldNames()))
 
     def replace(self, rows: DataFrame, change: str | None = None) -> DataFrame:
         """Show ``rows``, which may be computed from the table itself, unless ``change`` was applied before."""
         if not change or not self.has(change):
             version = self._version()
             rows.write.parquet(f"{self.data}/{VERSION}={version}")
-            self._switch(self.spark.range(1).select(F.lit(None).cast(self.part_type).alias("part")), version, change)
+            whole = F.lit(None).cast(self.part_type).alias("part")
+            self._switch(self.spark.range(1).select(whole, F.lit(version).alias("version")), change)
         return self.read()
 
     def replace_parts(self, rows: DataFrame, parts: DataFrame, change: str | None = None) -> None:
@@ -76,14 +85,16 @@ class VersionedTable:
         if change and self.has(change):
             return
         version = self._version()
-        (rows.select(*self.schema.fieldNames(), F.lit(version).alias(VERSION)).hint("rebalance", self.part)
-         .write.mode("append").partitionBy(self.part, VERSION).parquet(self.data))
-        self._switch(parts.toDF("part"), version, change)
+        folder = f"{self.data}/{VERSION}={version}"
+        rows.select(*self.schema.fieldNames()).hint("rebalance", self.part).write.partitionBy(self.part).parquet(folder)
+        names = [(name.partition("=")[2], version) for name in tables.folder_names(self.spark, folder) if "=" in name]
+        filled = self.spark.createDataFrame(names, "part string, version string")
+        self._switch(parts.toDF("part").join(filled.withColumn("part", F.col("part").cast(self.part_type)), "part", "left"), change)
 
     def _version(self) -> str:
         return uuid.uuid4().hex[:12]
 
-    def _switch(self, parts: DataFrame, version: str, change: str | None) -> None:
+    def _switch(self, shown: DataFrame, change: str | None) -> None:
         last = self.log().agg(F.max("number")).first()[0] or 0
-        parts.select("part", F.lit(last + 1).cast("long").alias("number"), F.lit(version).alias("version"),
+        shown.select("part", F.lit(last + 1).cast("long").alias("number"), "version",
                      F.lit(change).cast("string").alias("change")).coalesce(1).write.mode("append").parquet(self.log_path)

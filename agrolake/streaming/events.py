@@ -10,7 +10,7 @@ micro-batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,6 +87,12 @@ def table_stream(spark: SparkSession, table: str) -> DataFrame:
     return spark.readStream.schema(EVENT_SCHEMA).parquet(table)
 
 
+def offer_stream(stream: DataFrame, name: str) -> str:
+    """Offer a stream under a name, for SQL and for other queries; ``spark.table(name)`` reads it as a stream."""
+    stream.createOrReplaceTempView(name)
+    return name
+
+
 def clean_events(stream: DataFrame) -> DataFrame:
     """First-seen event per (pricing time, record); NULL pricing times dropped.
 
@@ -114,6 +120,28 @@ def _valid_change() -> Column:
             & F.col(SEQUENCE).isNotNull())
 
 
+BOARD_KEYS = ["state_name", "market_name", "product_name", "variety"]
+
+
+def current_records(events: DataFrame) -> DataFrame:
+    """The current version of each record in a table of events, as ``apply_changes`` keeps it."""
+    return changes_reduce(events.where(_valid_change()))
+
+
+def price_board(records: DataFrame) -> DataFrame:
+    """The latest price per market, product and variety, and the one before it.
+
+    Records without a positive price are left out. Each task first keeps its two latest records per key, so a busy market
+    reaches the next one as a few rows.
+    """
+    priced = records.where("modal_price > 0 AND NOT isnan(modal_price)").select(*BOARD_KEYS, *EVENT_KEYS, "modal_price")
+    latest = Window.partitionBy(*BOARD_KEYS).orderBy(*[F.desc(c) for c in EVENT_KEYS])
+    two = priced.withColumn("__place", F.row_number().over(latest)).where("__place <= 2")
+    record = F.struct(*EVENT_KEYS, "modal_price")
+    board = two.groupBy(*BOARD_KEYS).agg(F.max(record).alias("last"), F.min(record).alias("first"), F.count("*").alias("n"))
+    return board.select(*BOARD_KEYS, "last.*", F.when(F.col("n") > 1, F.col("first.modal_price")).alias("previous_modal_price"))
+
+
 def apply_changes_batch(target: str, rejects: str):
     """The ``foreachBatch`` body: merge valid changes, quarantine the rest.
 

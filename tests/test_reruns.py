@@ -12,6 +12,7 @@ from agrolake.session import new_work_dir
 from agrolake.sources import tables
 from agrolake.sources.datasets import price_reports
 from agrolake.sources.versions import VERSION, VersionedTable
+from agrolake.streaming import events
 from tests.oracle import spark_rows
 
 
@@ -74,34 +75,56 @@ def test_upserts_batch_by_batch_equal_all_at_once_and_replays_change_nothing(spa
     at_once = f"{new_work_dir(spark, 'upsert-once')}/t"
     history.upsert_prices(spark, at_once, prices)
     cols = history.SILVER_COLUMNS
-    assert spark_rows(merge.read_merged(spark, stepwise, cols)) == \
-        spark_rows(merge.read_merged(spark, at_once, cols))
+    assert spark_rows(history.current_prices(spark, stepwise).read().select(cols)) == \
+        spark_rows(history.current_prices(spark, at_once).read().select(cols))
 
 
 def test_a_table_keeps_its_bucket_count(spark, odd_dir):
-    prices = _first_batches(spark, odd_dir, 20)
+    changes = spark.read.parquet(f"{odd_dir}/price_events.parquet").where(
+        "datetime_of_pricing IS NOT NULL AND row_id IS NOT NULL AND source_stream_load_datetime IS NOT NULL")
     path = f"{new_work_dir(spark, 'bucket-test')}/t"
-    history.upsert_prices(spark, path, prices)
+    merge.merge_into(spark, path, changes, events.EVENT_KEYS, events.changes_reduce)
     count = merge.stored_buckets(spark, path)
-    rows = merge.read_merged(spark, path, history.SILVER_COLUMNS).count()
+    rows = events.read_target(spark, path).count()
     # A later merge asking for another count still uses the table's own.
-    merge.merge_into(spark, path, spark.read.parquet(path).drop(merge.bucket_column(count)),
-                     history.UPSERT_KEYS, history.upsert_reduce, buckets=count + 5)
+    merge.merge_into(spark, path, changes, events.EVENT_KEYS, events.changes_reduce, buckets=count + 5)
     assert merge.stored_buckets(spark, path) == count
-    assert merge.read_merged(spark, path, history.SILVER_COLUMNS).count() == rows
+    assert events.read_target(spark, path).count() == rows
+    expected = spark_rows(events.read_target(spark, path))
+    # A finished staging copy whose publish never ran: the next merge publishes it first.
+    spark.read.parquet(path).write.mode("overwrite").partitionBy(merge.bucket_column(count)).parquet(f"{path}.staging")
+    merge.merge_into(spark, path, changes.limit(0), events.EVENT_KEYS, events.changes_reduce)
+    assert spark_rows(events.read_target(spark, path)) == expected
 
 
-def test_interrupted_publish_is_finished_by_the_next_merge(spark, odd_dir):
+def test_a_day_of_prices_leaves_the_files_of_other_days_alone(spark, odd_dir):
     prices = _first_batches(spark, odd_dir, 20)
-    path = f"{new_work_dir(spark, 'publish-test')}/t"
-    history.upsert_prices(spark, path, prices)
-    expected = spark_rows(merge.read_merged(spark, path, history.SILVER_COLUMNS))
-    # A finished staging copy whose publish never ran: the next merge publishes it first.
-    staged = spark.read.parquet(path)
-    column = merge.bucket_column(merge.stored_buckets(spark, path))
-    staged.write.mode("overwrite").partitionBy(column).parquet(f"{path}.staging")
-    history.upsert_prices(spark, path, prices.limit(0))
-    assert spark_rows(merge.read_merged(spark, path, history.SILVER_COLUMNS)) == expected
+    table = history.current_prices(spark, f"{new_work_dir(spark, 'day-merge')}/t")
+    history.upsert_prices(spark, table.path, prices)
+    before = set(table.read().inputFiles())
+    day = table.read().agg(F.min("date_of_pricing")).first()[0]
+    history.upsert_prices(spark, table.path, prices.where(F.col("date_of_pricing") == f"{day:%d/%m/%Y}"))
+    after = set(table.read().inputFiles())
+    assert len(before - after) == 1 and f"date_of_pricing={day}" in min(before - after)
+
+
+def test_product_history_in_two_runs_equals_one_and_logs_each_batch_once(spark, odd_dir):
+    prices = price_reports(spark, odd_dir)
+    for kind in (history.current_products, history.product_versions):
+        split = kind(spark, new_work_dir(spark, "split-history"))
+        split.run(_first_batches(spark, odd_dir, 150))
+        split.run(_first_batches(spark, odd_dir, 151))
+        # A run that stopped before it logged: the next one logs its batches and applies nothing twice.
+        logged = split.log_path
+        split.log_path = f"{logged}-stopped"
+        split.run(prices)
+        split.log_path = logged
+        found = split.run(prices)
+        whole = kind(spark, new_work_dir(spark, "whole-history")).run(prices)
+        assert spark_rows(found.drop("product_id")) == spark_rows(whole.drop("product_id"))
+        assert spark_rows(found) == spark_rows(whole)
+        log = spark.read.parquet(split.log_path)
+        assert log.count() == log.distinct().count() == prices.select("source_file_load_date").distinct().count()
 
 
 def test_single_batch_scd_merges_equal_the_set_based_history(spark, odd_dir):
@@ -171,14 +194,6 @@ def test_dimension_members_written_before_a_stop_are_not_added_again(spark, odd_
     assert lake.read_dim("market").count() == members > 0
 
 
-def test_a_merge_starts_over_in_a_folder_without_data(spark, odd_dir):
-    prices = _first_batches(spark, odd_dir, 5)
-    path = f"{new_work_dir(spark, 'stopped-merge')}/t"
-    spark.range(0).write.parquet(f"{path}/_temporary")
-    history.upsert_prices(spark, path, prices)
-    assert merge.read_merged(spark, path, history.SILVER_COLUMNS).count() > 0
-
-
 def test_a_change_is_applied_once_and_rows_of_a_stopped_one_are_never_read(spark):
     table = VersionedTable(spark, f"{new_work_dir(spark, 'versions')}/t")
     table.replace(spark.range(10))
@@ -195,11 +210,12 @@ def test_replacing_parts_leaves_the_files_of_others_alone(spark):
     table = VersionedTable(spark, f"{new_work_dir(spark, 'parts')}/t", schema, part="day")
     assert table.read().count() == 0
     table.replace_parts(spark.range(40).selectExpr("int(id % 4) AS day", "int(id) AS price"), spark.range(4).selectExpr("int(id)"))
-    before = set(table.read().where("day > 1").inputFiles())
+    others = spark.createDataFrame([(2,), (3,)], "day int")
+    before = set(table.read_parts(others).inputFiles())
     # Day 0 gets other rows, day 1 none, and day 4 is new.
     rows = spark.createDataFrame([(0, -1), (4, -4)], schema)
     for _ in range(2):
         table.replace_parts(rows, spark.createDataFrame([(0,), (1,), (4,)], "day int"), change="second")
     found = sorted((r.day, r.price) for r in table.read().collect())
     assert found == [(0, -1), *[(2, i) for i in range(2, 40, 4)], *[(3, i) for i in range(3, 40, 4)], (4, -4)]
-    assert before <= set(table.read().where("day > 1").inputFiles())
+    assert before == set(table.read_parts(others).inputFiles())
