@@ -23,8 +23,9 @@ DEFAULT_NOW = datetime(2026, 3, 1, tzinfo=timezone.utc)
 # no thousands separators and no exponent. ``$`` would allow a final line break.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
-PADDED_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
-LOOSE_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+# There is no year 0.
+PADDED_DAY = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+LOOSE_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def _col(c) -> Column:
@@ -54,18 +55,18 @@ def parse_row_id(c) -> Column:
 
 def parse_pricing_date(c) -> Column:
     """Strict ``dd/MM/yyyy``: two-digit day and month and a real calendar day."""
-    text = _col(c)
-    return F.when(text.rlike(PADDED_DAY), F.try_to_date(text, "dd/MM/yyyy"))
+    return _day(_col(c), PADDED_DAY)
+
+
+def _day(text: Column, pattern: str) -> Column:
+    """Day, month and year turned round and cast, which is several times as fast as parsing by a date pattern."""
+    day, month, year = (F.split_part(text, F.lit("/"), F.lit(i)) for i in (1, 2, 3))
+    return F.when(text.rlike(pattern), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_loose_date(c) -> Column:
     """``d/M/yyyy`` with or without zero padding, still a real calendar day."""
-    text = _col(c)
-    parts = F.split(text, "/")
-    iso = F.format_string(
-        "%s-%02d-%02d", parts.getItem(2),
-        parts.getItem(1).try_cast("int"), parts.getItem(0).try_cast("int"))
-    return F.when(text.rlike(LOOSE_DAY), F.try_to_date(iso, "yyyy-MM-dd"))
+    return _day(_col(c), LOOSE_DAY)
 
 
 def utc_date(ts) -> Column:

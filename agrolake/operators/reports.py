@@ -204,3 +204,27 @@ def modal_price_trend(prices: DataFrame, days: int = 7) -> DataFrame:
         F.col("n").alias("daily_rows"),
         F.round(F.col("s") / F.col("n"), 4).alias("daily_mean_modal_price"),
         F.round(F.sum("s").over(w) / F.sum("n").over(w), 4).alias("trailing_mean_modal_price"))
+
+
+def monthly_price_index(fact: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Average price per product and month, weighted by arrivals, and its index against the same month a year earlier.
+
+    Facts without a day, product, price or positive arrival are left out. They are summed per product and day before the
+    dimensions are joined, so a product sold everywhere reaches the joins as one row a day.
+    """
+    tonnes = F.col("arrival_in_tonnes")
+    daily = (fact.where("date_id IS NOT NULL AND product_id IS NOT NULL AND modal_price IS NOT NULL AND arrival_in_tonnes > 0")
+             .groupBy("product_id", "date_id").agg(
+                 F.sum(tonnes).cast("decimal(28,2)").alias("tonnes"),
+                 F.sum(F.col("modal_price").cast("double") * tonnes.cast("double")).alias("value")))
+    names = ["productgroup_name", "product_name"]
+    months = (daily.join(calendar.select("date_id", "calendar_date"), "date_id")
+              .join(products.select("product_id", *names), "product_id")
+              .groupBy(*names, F.year("calendar_date").alias("year"), F.month("calendar_date").alias("month"))
+              .agg(F.sum("tonnes").cast("decimal(28,2)").alias("total_arrival_in_tonnes"), F.sum("value").alias("value"))
+              .select("*", (F.col("value") / F.col("total_arrival_in_tonnes").cast("double")).alias("average_price")))
+    # A year later, this month's average is the one to compare with.
+    earlier = months.select(*names, (F.col("year") + 1).alias("year"), "month", F.col("average_price").alias("base"))
+    return months.join(earlier, [*names, "year", "month"], "left").select(
+        *names, "year", "month", "total_arrival_in_tonnes", "average_price",
+        F.try_divide(100 * F.col("average_price"), "base").alias("price_index"))

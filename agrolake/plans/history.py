@@ -257,7 +257,9 @@ def add_column_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"silver_prices_{work.rsplit('-', 1)[-1]}"
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     add_column(spark, table, "market_id", "bigint")
-    return spark.table(table)
+    evolved = spark.table(table).schema
+    spark.sql(f"DROP TABLE {table}")
+    return spark.read.schema(evolved).parquet(path)
 
 
 ADD_COLUMN_EVOLVE_SQL = f"""

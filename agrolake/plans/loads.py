@@ -138,9 +138,10 @@ def load_date_dimension(lake: Lakehouse, prices: DataFrame, now: datetime = DEFA
     """Replace the calendar and report valid pricing days it does not cover."""
     cal = dimensions.date_dimension(lake.spark, start, end, now)
     published = tables.replace_table(lake.spark, cal, lake.date_dim)
-    # Distinct texts first: a partial aggregate, then only those are parsed.
-    days = (prices.select("date_of_pricing").distinct()
-            .select(parse_loose_date("date_of_pricing").alias("pricing_day")))
+    # Distinct texts first, then only those are parsed. Spark would move a filter on the grouping
+    # column below the aggregate, so the text is taken from the groups.
+    days = (prices.groupBy("date_of_pricing").agg(F.max("date_of_pricing").alias("text"))
+            .select(parse_loose_date("text").alias("pricing_day")))
     outside = (days.where((F.col("pricing_day") < F.lit(start))
                           | (F.col("pricing_day") > F.lit(end))).distinct())
     outside.write.mode("overwrite").parquet(f"{lake.reports}/days_outside_calendar")
@@ -228,8 +229,10 @@ SELECT * FROM price_reports WHERE source_file_load_date > {_mark_sql(SILVER_PROC
 
 
 def record_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run-log row closing a silver run over the current slice."""
-    return runlog.record_run(incremental_slice(spark, data_dir), SILVER_PROCESS)
+    """Run the silver load and return the run-log row that closed it."""
+    lake = _lake(spark, "record_run", data_dir)
+    mark = load_silver(lake, price_reports(spark, data_dir))
+    return runlog.incremental_slice(runlog.completed(lake.read_log(), SILVER_PROCESS), mark, "processed_table_datetime")
 
 
 RECORD_RUN_SQL = f"""

@@ -43,17 +43,20 @@ GROUP BY state_name, product_name"""
 def arrivals_ranking_tonnes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total arrivals in tonnes per state and product, in SQL, stored as a table.
 
-    The landed price rows are declared as an external table, the ranking is
-    materialized with CREATE TABLE AS SELECT, and the stored table is
-    returned largest first.
+    The landed price rows are declared as an external table and the ranking is
+    materialized with CREATE TABLE AS SELECT. Both names are dropped again; the
+    stored files are returned largest first.
     """
     work = new_work_dir(spark, "arrivals_ranking_tonnes")
     suffix = work.rsplit("-", 1)[-1]
     prices = f"price_reports_{suffix}"
     catalog.external_table(spark, prices, table_path(data_dir, "price_reports"))
-    stored = catalog.table_as_select(
-        spark, f"arrivals_tonnes_{suffix}", f"{work}/ranking", ARRIVALS_TONNES_QUERY,
-        args={"prices": prices, "plain_decimal": PLAIN_DECIMAL})
+    ranking = f"arrivals_tonnes_{suffix}"
+    catalog.table_as_select(spark, ranking, f"{work}/ranking", ARRIVALS_TONNES_QUERY,
+                            args={"prices": prices, "plain_decimal": PLAIN_DECIMAL})
+    for name in (prices, ranking):
+        spark.sql(f"DROP TABLE {name}")
+    stored = spark.read.parquet(f"{work}/ranking")
     return stored.orderBy(stored["total_arrival_in_tonnes"].desc_nulls_last(),
                           stored["state_name"].asc_nulls_first(),
                           stored["product_name"].asc_nulls_first())
