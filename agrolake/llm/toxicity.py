@@ -11,7 +11,7 @@ share what is learned. Counts over the labelled documents choose the features th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,9 @@ TRAINING_DOCUMENTS = 20_000
 _FEATURES = 1 << 20
 _CHOSEN = 4_096
 _BEGINNINGS = (3, 4, 5, 6, 8, 10)
-_ROUNDS = 200
+_ROUNDS = 30
+#: Holds the weights of rare features near zero.
+PENALTY = 0.3
 _LEAST_DOCUMENTS = 4
 _ENDS = np.zeros(256, bool)
 _ENDS[[0x0A, 0x21, 0x2E, 0x3F]] = True
@@ -72,28 +74,56 @@ def _choose(feature: np.ndarray, other: np.ndarray, toxic: np.ndarray, others: i
     return np.sort(feature[np.lexsort((feature, -sure))[:_CHOSEN]])
 
 
-def fit(labels: np.ndarray, chosen: np.ndarray, sizes: np.ndarray, words: np.ndarray,
-        sentences: np.ndarray) -> tuple[np.ndarray, float]:
-    """Feature weights and offset that make the noisy-or of the sentences fit the document labels.
+def _misfit(batch: pa.RecordBatch, slope: np.ndarray) -> np.ndarray:
+    """How badly the noisy-or of the sentences fits the labels of a batch, and the gradient behind it.
 
-    ``sizes`` counts the sentences of each document; ``words`` (places in ``chosen``) and ``sentences`` (counted over
-    all documents) say which feature occurs where.
+    ``size`` counts the sentences of a document; ``words`` (places among the chosen features) and ``sentences`` say which
+    feature occurs where.
     """
-    slope = np.append(np.zeros(len(chosen)), -5.0)
-    mean, square = np.zeros_like(slope), np.zeros_like(slope)
+    labels, sizes = batch.column("label").to_numpy(), batch.column("size").to_numpy()
+    words = batch.column("words").flatten().to_numpy()
+    lengths = batch.column("words").value_lengths().to_numpy()
+    sentences = batch.column("sentences").flatten().to_numpy() + np.repeat(np.cumsum(sizes) - sizes, lengths)
     document = np.repeat(np.arange(len(labels)), sizes)
-    for step in range(1, (_ROUNDS if len(document) else 0) + 1):
-        sums = slope[-1] + np.bincount(sentences, slope[words], len(document))
-        chance = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
-        clean = np.exp(np.bincount(document, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(labels)))
-        blame = np.where(labels > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)[document] * chance
-        change = np.append(np.bincount(words, blame[sentences], len(chosen)) + 0.3 * slope[:-1], blame.sum()) / len(labels)
-        mean = 0.9 * mean + 0.1 * change
-        square = 0.99 * square + 0.01 * change ** 2
-        slope -= 0.1 * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    weights = np.zeros(_FEATURES, np.float32)
-    weights[chosen] = slope[:-1]
-    return weights, float(slope[-1])
+    sums = slope[-1] + np.bincount(sentences, slope[words], len(document))
+    chance = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+    log_clean = np.bincount(document, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(labels))
+    clean = np.exp(log_clean)
+    toxic = np.maximum(1 - clean, 1e-9)
+    loss = np.where(labels > 0, -np.log(toxic), -log_clean).sum()
+    blame = np.where(labels > 0, -clean / toxic, 1.0)[document] * chance
+    return np.concatenate(([loss], np.bincount(words, blame[sentences], len(slope) - 1), [blame.sum()]))
+
+
+def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, rounds: int) -> np.ndarray:
+    """Limited-memory BFGS: the last few steps tell how the slope changes, so that few rounds are enough."""
+    value, slope = loss(point)
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(rounds):
+        way, parts = slope.copy(), []
+        for moved, bent in reversed(steps):
+            parts.append(moved @ way / (moved @ bent))
+            way -= parts[-1] * bent
+        way *= steps[-1][0] @ steps[-1][1] / (steps[-1][1] @ steps[-1][1]) if steps else 1 / max(np.linalg.norm(slope), 1e-12)
+        for (moved, bent), part in zip(steps, reversed(parts)):
+            way += (part - bent @ way / (moved @ bent)) * moved
+        length = 1.0
+        while True:
+            there = point - length * way
+            value_there, slope_there = loss(there)
+            if value_there <= value - 1e-4 * length * (slope @ way):
+                break
+            length /= 4
+            if length < 1e-4:
+                return point
+        moved, bent = there - point, slope_there - slope
+        if moved @ bent > 1e-12:
+            steps = [*steps[-7:], (moved, bent)]
+        gained = value - value_there
+        point, value, slope = there, value_there, slope_there
+        if gained < 1e-5 * value:
+            break
+    return point
 
 
 def train_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
@@ -101,7 +131,7 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_c
                    most: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, float]:
     """Learn from up to ``most`` labelled documents, chosen by a hash of their ids.
 
-    Null labels are left out. Without any label, every sentence gets the same small chance.
+    Null labels and rows without an id are left out. Without any label, every sentence gets the same small chance.
     """
     work = WorkTables(spark, "toxicity")
     sample = (labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -130,12 +160,24 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_c
                               (sentence[a:b][word] - cuts[text]).astype(np.int32)))
         return pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, zip(*found))],
                                           ["label", "size", "words", "sentences"])
-    table = map_batches(rows, occurrences, "label int, size long, words array<int>, sentences array<int>").toArrow()
-    size = table["size"].to_numpy()
-    words, inside = [np.concatenate([np.empty(0, np.int32), *[c.flatten().to_numpy() for c in table[name].chunks]])
-                     for name in ("words", "sentences")]
-    lengths = np.concatenate([np.empty(0, int), *[c.value_lengths().to_numpy() for c in table["words"].chunks]])
-    return fit(table["label"].to_numpy(), chosen, size, words, inside + np.repeat(np.cumsum(size) - size, lengths))
+    table = work.keep(map_batches(rows, occurrences, "label int, size long, words array<int>, sentences array<int>"),
+                      "occurrences")
+    count = max(sum(sizes.values()), 1)
+
+    def loss(slope: np.ndarray) -> tuple[float, np.ndarray]:
+        """One sum of ``_misfit`` per task reaches the driver; the texts' words stay on the executors."""
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((_misfit(batch, slope) for batch in batches if batch.num_rows), np.zeros(len(slope) + 1))
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+        total = sum((np.frombuffer(row.total) for row in table.mapInArrow(add, "total binary").collect()), np.zeros(len(slope) + 1))
+        held = np.append(slope[:-1], 0.0)
+        return (total[0] + PENALTY / 2 * (held @ held)) / count, (total[1:] + PENALTY * held) / count
+    slope = np.append(np.zeros(len(chosen)), -5.0)
+    if sizes:
+        slope = minimise(loss, slope, _ROUNDS)
+    weights = np.zeros(_FEATURES, np.float32)
+    weights[chosen] = slope[:-1]
+    return weights, float(slope[-1])
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, model: tuple[np.ndarray, float],
