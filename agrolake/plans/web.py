@@ -75,7 +75,7 @@ class PriceFileRun:
             runlog.append_log(runlog.file_run_rows(days, INGEST_PROCESS), self.lake.log)
 
     def read(self) -> DataFrame:
-        return tables.read_or_empty(self.lake.spark, self.bronze, BRONZE_SCHEMA)
+        return tables.read_or_empty(self.lake.spark, self.bronze, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def land_web_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from agrolake.operators import runlog
 from agrolake.plans import web
 from agrolake.plans.loads import Lakehouse
-from agrolake.schemas import BRONZE_TEXT_COLUMNS, RUN_LOG_SCHEMA
+from agrolake.schemas import BRONZE_SCHEMA, BRONZE_TEXT_COLUMNS, RUN_LOG_SCHEMA
 from agrolake.session import new_work_dir
 from agrolake.sources.http import csv_lines, recorded_answers
 from tests.oracle import assert_same, duck
@@ -48,6 +48,7 @@ def test_landed_rows_equal_the_recorded_files(spark, odd_dir):
                     if len(fields) == 12:
                         expected[tuple(field or None for field in fields)] += 1
     landed = web.land_web_price_files(spark, odd_dir)
+    assert landed.columns == BRONZE_SCHEMA.fieldNames()
     assert Counter(tuple(row)[:12] for row in landed.collect()) == expected and expected
 
 
