@@ -1,7 +1,7 @@
 """Write pages to WARC archives in a fixed order, and read them back.
 
-The same pages give the same files, byte for byte, on any cluster. Each record is compressed first. The
-compressed sizes, summed in the order of page ids, say in which file a record belongs. Page ids
+The same pages give the same files, byte for byte, on any cluster. Each record is compressed first to learn
+its size. The compressed sizes, summed in the order of page ids, say in which file a record belongs. Page ids
 make the record ids, and all records carry the given date.
 
 A task writes its files under temporary names of its own and reports them in a manifest. Only files in the
@@ -12,8 +12,10 @@ half-written archive. Equal payloads are stored once; later pages refer to the f
 from __future__ import annotations
 
 import base64
+import bisect
 import gzip
 import hashlib
+import math
 import re
 import urllib.parse
 import uuid
@@ -32,12 +34,23 @@ DATE = "2025-01-01T00:00:00Z"
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ = 1 << 20
+#: In a file's order, a payload comes right before the response that it belongs to.
+_PAYLOAD, _RESPONSE = -2, -1
+#: Copies of a payload that holds at least one in so many pages are dropped before the shuffle.
+COMMON = 10_000
 
 
 def _digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def _identity(url: str | None, html: str | None) -> tuple[bytes, str, str]:
+    """Payload, its digest, and a name that only pages with the same address and payload share."""
+    payload = (html or "").encode()
+    digest = _digest(payload)
+    return payload, digest, hashlib.blake2b(f"{digest} {url}".encode(), digest_size=12).hexdigest()
+
+
 def _record(kind: str, name: str, date: str, block: bytes, **headers: str | None) -> bytes:
     """One compressed record; headers given as None are left out."""
     lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}",
@@ -65,16 +78,16 @@ def _storage(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path
 
 
-def _order(records: DataFrame, work: WorkTables, file_bytes: int) -> DataFrame:
-    """The file of each record: running compressed size in page order, cut every ``file_bytes``."""
-    sizes = work.keep(records.select("row", "id", "size").repartitionByRange("id", "row")
-                      .withColumn("part", F.spark_partition_id()), "sizes")
+def _in_files(records: DataFrame, work: WorkTables, file_bytes: int) -> DataFrame:
+    """Add the file of each record: running compressed size in record order, cut every ``file_bytes``."""
+    order = ("id", "same", "nth")
+    sizes = work.keep(records.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "sizes")
     parts = sizes.groupBy("part").agg(F.sum("size").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = work.keep(parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")), "parts")
-    inside = Window.partitionBy("part").orderBy("id", "row").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (sizes.withColumn("sum", F.sum("size").over(inside)).join(F.broadcast(parts), "part")
-            .select("row", F.floor((F.col("base") + F.col("sum") - F.col("size")) / file_bytes).alias("file")))
+            .select(F.floor((F.col("base") + F.col("sum") - F.col("size")) / file_bytes).alias("file"), *order, "record"))
 
 
 def write_archives(spark: SparkSession, pages: DataFrame, file_bytes: int = FILE_BYTES, date: str = DATE,
@@ -86,48 +99,88 @@ def write_archives(spark: SparkSession, pages: DataFrame, file_bytes: int = FILE
     html is an empty payload and a null url is left out of the headers. Pages without an id are left out. A
     page id that repeats makes a record each time. A file passes ``file_bytes`` by one record at most.
     An empty table gives an empty manifest.
+
+    Pages are read twice: once for the sizes of their records, once to write them. So only short rows are
+    stored and joined, and a payload is shuffled once, straight to its file. The driver holds one short key
+    per file; raise ``file_bytes`` where that would be millions.
     """
     work = WorkTables(spark, "warc")
+    pages = pages.select(F.col("page_id").cast("long").alias("id"), "url", "html").where("id IS NOT NULL")
 
-    def compress(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for page, url, html in zip(*[column.to_pylist() for column in batch.columns]):
-            payload = (html or "").encode()
-            digest = _digest(payload)
-            rows.append((page, url, len(payload), digest, page_record(page, url, payload, len(payload), digest, date)))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()))],
-            ["id", "url", "payload", "digest", "record"])
-    pages = pages.select(F.col("page_id").cast("long").alias("id"), "url", "html").where("id IS NOT NULL")
-    records = map_batches(pages, compress, "id long, url string, payload long, digest string, record binary")
-    records = work.keep(records.withColumn("row", F.monotonically_increasing_id()), "records")
-
-    firsts = work.keep(records.where(F.col("payload") >= least_revisit).groupBy("digest")
-                       .agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
-                       .select("digest", "first.*").withColumnsRenamed({"id": "first_id", "row": "first_row"}), "firsts")
+            payload, digest, same = _identity(url, html)
+            record = page_record(page, url, payload, len(payload), digest, date)
+            short = len(payload) < least_revisit
+            rows.append((page, url, len(payload), digest, same, len(record), record if short else None))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+            pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()))],
+            ["id", "url", "payload", "digest", "same", "size", "record"])
+    measured = map_batches(pages, measure,
+                           "id long, url string, payload long, digest string, same string, size long, record binary")
+    measured = work.keep(measured.withColumn("nth", F.monotonically_increasing_id()), "measured")
+    firsts = work.keep(measured.where("record IS NULL").groupBy("digest")
+                       .agg(F.min(F.struct("id", "same", "nth")).alias("first"), F.count("*").alias("n"))
+                       .where("n > 1"), "firsts")
 
     def revisit(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = batch.to_pylist()
-        made = [page_record(r["id"], r["url"], None, r["payload"], r["digest"], date, r["first_id"]) for r in rows]
-        return pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(made, pa.binary())],
-                                          ["id", "row", "record"])
-    again = (records.drop("record").join(firsts, "digest").where("row != first_row AND payload >= %d" % least_revisit)
-             .select("id", "row", "url", "payload", "digest", "first_id"))
-    again = work.keep(map_batches(again, revisit, "id long, row long, record binary"), "revisits")
-    records = records.join(again.select("row"), "row", "left_anti").select("id", "row", "record").union(again)
-    files = work.keep(_order(records.withColumn("size", F.length("record")), work, file_bytes), "files")
+        made = [page_record(r["id"], r["url"], None, r["payload"], r["digest"], date, r["first_id"])
+                for r in batch.to_pylist()]
+        return pa.RecordBatch.from_arrays(
+            [*batch.select(["id", "same", "nth"]).columns, pa.array(map(len, made), pa.int64()), pa.array(made, pa.binary())],
+            ["id", "same", "nth", "size", "record"])
+    known = measured.join(firsts, "digest", "left")
+    again = F.col("record").isNull() & F.coalesce(F.struct("id", "same", "nth") != F.col("first"), F.lit(False))
+    schema = "id long, same string, nth long, size long, record binary"
+    revisits = map_batches(known.where(again).select("id", "same", "nth", "url", "payload", "digest",
+                                                     F.col("first.id").alias("first_id")), revisit, schema)
+    responses = known.where(~again).select(
+        "id", "same", F.when(F.col("record").isNull(), _RESPONSE).otherwise(F.col("nth")).alias("nth"), "size", "record")
+    placed = work.keep(_in_files(responses.union(revisits), work, file_bytes), "placed")
+    starts = sorted((*r.start, r.file) for r in
+                    placed.groupBy("file").agg(F.min(F.struct("id", "same", "nth")).alias("start")).collect())
+    # At most COMMON payloads can hold that share of the pages each, so this list is short.
+    common = {r.digest: (r.id, r.same) for r in firsts.where(F.col("n") * COMMON >= measured.count())
+              .select("digest", "first.id", "first.same").collect()}
+    shared = spark.sparkContext.broadcast((starts, common))
+
+    def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (starts, common), sent = shared.value, set()
+        for batch in batches:
+            rows = []
+            for page, url, html in zip(*[column.to_pylist() for column in batch.columns]):
+                payload, digest, same = _identity(url, html)
+                if len(payload) < least_revisit:
+                    continue
+                if digest in common:
+                    if common[digest] != (page, same) or digest in sent:
+                        continue
+                    sent.add(digest)
+                file = starts[bisect.bisect_right(starts, (page, same, _RESPONSE, math.inf)) - 1][-1]
+                rows.append((file, page, same, _PAYLOAD, page_record(page, url, payload, len(payload), digest, date)))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["file", "id", "same", "nth", "record"])
 
     root = f"{work.root}/archives"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = _storage(root)
         attempt, out, made = f"{folder}/_temporary-{uuid.uuid4().hex}", None, []
+        waiting = None, None
 
         def close() -> None:
             out.close()
             made[-1]["digest"] = made[-1]["digest"].hexdigest()
         for batch in batches:
-            for file, record in zip(batch.column("file").to_pylist(), batch.column("record").to_pylist()):
+            for file, page, same, nth, record in zip(*[column.to_pylist() for column in batch.columns]):
+                if nth == _PAYLOAD:
+                    waiting = (page, same), record
+                    continue
+                if nth == _RESPONSE:
+                    if waiting[0] != (page, same):
+                        raise ValueError(f"page {page} changed while it was archived")
+                    record = waiting[1]
                 if not made or made[-1]["file"] != file:
                     if out:
                         close()
@@ -159,8 +212,9 @@ def write_archives(spark: SparkSession, pages: DataFrame, file_bytes: int = FILE
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
     schema = "file long, path string, records long, bytes long, digest string"
-    located = records.join(files, "row").repartition("file").sortWithinPartitions("file", "id", "row")
-    manifest = work.keep(located.select("file", "record").mapInArrow(write, schema), "written")
+    located = placed.union(pages.mapInArrow(payloads, "file long, id long, same string, nth long, record binary"))
+    located = located.repartition("file").sortWithinPartitions("file", "id", "same", "nth")
+    manifest = work.keep(located.mapInArrow(write, schema), "written")
     return work.keep(manifest.mapInArrow(publish, schema), "manifest")
 
 
@@ -210,5 +264,6 @@ def read_archives(spark: SparkSession, manifest: DataFrame) -> DataFrame:
                         rows, size = [], 0
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
-    return manifest.select("path").repartition("path").mapInArrow(
+    tasks = max(1, min(manifest.count(), 4 * spark.sparkContext.defaultParallelism))
+    return manifest.select("path").repartition(tasks, "path").mapInArrow(
         read, "page_id long, url string, kind string, refers_to long, payload binary, payload_bytes long, payload_digest string")

@@ -30,6 +30,15 @@ def test_archives_round_trip_and_repeat_byte_for_byte(spark):
     assert write_archives(spark, frame.where("page_id < 0")).count() == 0
 
 
+def test_repeated_pages_and_short_payloads_keep_all_their_records(spark):
+    pages = [(i // 3, f"u{i % 2}", "same" * 50 if i % 5 else "tiny") for i in range(60)] * 2
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = read_archives(spark, write_archives(spark, frame, file_bytes=1500, least_revisit=10)).collect()
+    assert Counter((r.page_id, r.url, r.payload_bytes) for r in rows) == Counter((i, u, len(h)) for i, u, h in pages)
+    assert [(r.page_id, r.refers_to) for r in rows if r.payload_bytes == 200 and r.kind == "response"] == [(0, None)]
+    assert all((r.kind, r.payload) == ("response", b"tiny") for r in rows if r.payload_bytes == 4)
+
+
 def test_packing_holds_every_token_once(spark):
     texts = [None, "", "a", "word " * 3000, "é" * 700, " " * 60_000 + "x", "<|endoftext|>"] + [f"text {i} " * (i % 90) for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
