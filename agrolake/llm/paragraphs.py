@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrolake.llm.jaccard_join import link_groups, parity_bits
-from agrolake.llm.storage import WorkTables, documents_of
+from agrolake.llm.jaccard_join import link_groups, parity_bits, shingle_sets
+from agrolake.llm.storage import WorkTables, documents_of, map_batches
 from agrolake.llm.words import code_point_starts, mix, shingles_of, text_slices, words_of
 
 WIDTH = 5
@@ -62,9 +62,8 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], width: int, least: int) -> It
                 pa.array(np.diff(words.first)[long].astype(np.int64)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array(list(keys.T.view(np.int64)), pa.list_(pa.int64())),
-                pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc", "start", "end", "words", "size", "same", "bands", "bits"])
+                pa.array(list(keys.T.view(np.int64)), pa.list_(pa.int64()))],
+                ["doc", "start", "end", "words", "size", "same", "bands"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,22 +90,39 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _copied_passages(docs: DataFrame, paragraphs: DataFrame, work: WorkTables) -> DataFrame:
-    """Passages that other documents hold too, but for those inside the given paragraphs."""
+    """Passages that other documents hold too, but for those inside the given paragraphs.
+
+    Text in a paragraph that is given up doesn't count as a copy. A passage is cut where its first holder changes, so
+    whatever one document gives up stands in an earlier one.
+    """
     runs = work.keep(docs.mapInArrow(_runs, "doc long, start long, end long, word long, same long"), "runs")
     shared = work.keep(runs.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                       .where("first < last").select("same", "first"), "copied")
-    known = paragraphs.select(F.col("id").alias("doc"), F.col("start").alias("from"), F.col("end").alias("to"))
-    copied = work.keep(runs.join(shared, "same").select("doc", "start", "end", "word", "first").distinct(), "passages")
-    copied = copied.join(known, (copied["doc"] == known["doc"]) & (F.col("start") >= F.col("from")) & (F.col("end") <= F.col("to")),
+                       .where("first < last").select("same"), "copied")
+    copied = work.keep(runs.join(shared, "same").distinct(), "copies")
+    work.drop(runs, shared)
+    known = paragraphs.select(F.col("id").alias("doc"), F.col("start").alias("from"), F.col("end").alias("to"), "keep")
+
+    def outside(some: DataFrame, places: DataFrame) -> DataFrame:
+        return some.join(places, (some["doc"] == places["doc"]) & (F.col("start") >= F.col("from")) & (F.col("end") <= F.col("to")),
                          "left_anti")
-    order = Window.partitionBy("doc").orderBy("start", "end")
+    copied = work.keep(outside(copied, known.where("NOT keep")), "left")
+    holders = copied.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    copied = outside(copied.join(holders.select("same", "first"), "same"), known.where("keep"))
+    order = Window.partitionBy("doc", "first").orderBy("start", "end")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = copied.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
     return (opens.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("doc", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                           F.min("first").alias("component"),
-                                           (F.max("word") - F.min("word") + RUN_WORDS).alias("words"))
-            .select(F.col("doc").alias("id"), "start", "end", "component", (F.col("component") == F.col("doc")).alias("keep"), "words"))
+            .groupBy("doc", "first", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                                    (F.max("word") - F.min("word") + RUN_WORDS).alias("words"))
+            .select(F.col("doc").alias("id"), "start", "end", F.col("first").alias("component"),
+                    (F.col("first") == F.col("doc")).alias("keep"), "words"))
+
+
+def _with_bitmaps(texts: DataFrame, width: int) -> DataFrame:
+    def add(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bits = [parity_bits(s) for s in shingle_sets(batch.column("text"), width)]
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits, pa.list_(pa.int64()))], ["id", "text", "bits"])
+    return map_batches(texts, add, "id long, text string, bits array<long>")
 
 
 def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH, similarity: int = SIMILARITY,
@@ -116,24 +132,26 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH
     Paragraphs are lines of at least ``least_words`` words; ``words`` lets callers leave out more of the short ones. ``component`` is the smallest id of a document with one of
     the near copies. Its first paragraph there has ``keep`` set; the others can be removed. Paragraphs that repeat
     within a document count too. Passages copied into other text follow as rows of their own and may overlap
-    paragraphs; ``component`` is the smallest id of a document with a part of the passage, which keeps it. Null and empty texts have none, rows without an id are left out, and a
+    paragraphs; ``component`` is the smallest id of a document that holds the same passage, which keeps it. Removing all that is
+    not kept leaves each passage in some document. Null and empty texts have none, rows without an id are left out, and a
     repeated row repeats its paragraphs.
     """
     work = WorkTables(spark, "paragraphs")
     docs = documents_of(docs, id_column, text_column)
     units = docs.mapInArrow(lambda batches: _paragraphs(batches, width, least_words),
-                            "doc long, start long, end long, words long, size long, same binary, bands array<long>, bits array<long>")
+                            "doc long, start long, end long, words long, size long, same binary, bands array<long>")
     units = work.keep(units.withColumn("id", F.monotonically_increasing_id()), "units")
     nodes = work.keep(units.groupBy("same").agg(F.min("id").alias("id"), F.first("size").alias("size"),
-                                                F.first("bands").alias("bands"), F.first("bits").alias("bits")), "nodes")
-    posts = nodes.select("id", "size", "bits", F.explode("bands").alias("list"))
+                                                F.first("bands").alias("bands")), "nodes")
+    posts = nodes.select("id", F.explode("bands").alias("list"))
     shared = work.keep(posts.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list"), "shared")
     posts = work.keep(posts.join(shared, "list"), "colliding")
-    wanted = posts.select("id").distinct()
-    places = units.join(wanted, "id", "left_semi").select(F.col("id").alias("unit"), "doc", "start", "end")
-    texts = work.keep(docs.join(places, F.col("id") == F.col("doc")).select(
-        F.col("unit").alias("id"), F.expr("substring(text, int(start) + 1, int(end - start))").alias("text")), "texts")
-    groups = link_groups(posts.select("id", "size", "bits", F.lit(1).alias("needed"), "list", F.col("size").alias("rest")), texts, work, width, similarity)
+    places = units.join(posts.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("unit"), "doc", "start", "end")
+    texts = work.keep(_with_bitmaps(docs.join(places, F.col("id") == F.col("doc")).select(
+        F.col("unit").alias("id"), F.expr("substring(text, int(start) + 1, int(end - start))").alias("text")), width), "texts")
+    posts = posts.join(nodes.select("id", "size"), "id").join(texts.select("id", "bits").dropDuplicates(["id"]), "id")
+    groups = link_groups(posts.select("id", "size", "bits", F.lit(1).alias("needed"), "list", F.col("size").alias("rest")),
+                         texts.select("id", "text"), work, width, similarity)
     named = work.keep(nodes.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                       .select("same", F.coalesce("component", "id").alias("node")), "named")
     members = work.keep(units.select("doc", "start", "end", "words", "same").join(named, "same"), "members")
@@ -142,4 +160,5 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, width: int = WIDTH
     found = work.keep(members.join(firsts, "node").select(
         F.col("doc").alias("id"), "start", "end", F.col("first.doc").alias("component"),
         (F.struct("doc", "start") == F.col("first")).alias("keep"), "words"), "found")
+    work.drop(units, nodes, shared, texts, members)
     return found.union(_copied_passages(docs, found, work))

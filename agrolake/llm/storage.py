@@ -22,13 +22,22 @@ class WorkTables:
         self.spark = spark
         self.root = new_work_dir(spark, job)
         self.count = 0
+        self.kept: dict[DataFrame, str] = {}
         ship_package(spark)
 
     def keep(self, table: DataFrame, name: str) -> DataFrame:
         self.count += 1
         path = f"{self.root}/{self.count:03d}-{name}"
         table.write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        stored = self.spark.read.schema(table.schema).parquet(path)
+        self.kept[stored] = path
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this run wrote, once all that is made from them is written too."""
+        for path in [self.kept.pop(table) for table in tables]:
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def map_batches(table: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None],
