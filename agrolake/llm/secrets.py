@@ -70,11 +70,17 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: Column | str = "so
     Null texts are empty and a null owner counts as one owner. Rows without an id are left out; of
     rows with the same id, each brings its own findings.
     """
+    return _findings(spark, docs, owner, repository, id_column, text_column, example_owners).select("id", "findings")
+
+
+def _findings(spark: SparkSession, docs: DataFrame, owner: Column | str = "source", repository: Column | str = "doc_id",
+              id_column: str = "doc_id", text_column: str = "text", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+    """``find_secrets`` with ``text_hash``, which tells rows with the same id apart."""
     work = WorkTables(spark, "secrets")
     named = {name: F.col(value) if isinstance(value, str) else value
              for name, value in (("owner", owner), ("repository", repository))}
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-                       *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in named.items()]).where("id IS NOT NULL")
+                       *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in named.items()]).where("id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +88,11 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: Column | str = "so
                       for kind, start, end, value in find_candidates(text.as_py())] for text in batch.column("text")]
             spans = pa.array([[dict(zip(("kind", "start", "end", "value"), one)) for one in row] for row in found],
                              pa.list_(_SPAN))
-            yield pa.RecordBatch.from_arrays([*batch.select(["id", "owner", "repository"]).columns, spans],
-                                             ["id", "owner", "repository", "spans"])
+            yield pa.RecordBatch.from_arrays([*batch.select(["id", "text_hash", "owner", "repository"]).columns, spans],
+                                             ["id", "text_hash", "owner", "repository", "spans"])
     span = "struct<kind: string, start: long, end: long, value: binary>"
     scanned = work.keep(rows.mapInArrow(
-        scan, f"id long, owner string, repository string, spans array<{span}>").withColumn("row", F.expr("uuid()")), "scanned")
+        scan, f"id long, text_hash long, owner string, repository string, spans array<{span}>").withColumn("row", F.expr("uuid()")), "scanned")
     spans = scanned.where("size(spans) > 0").select("id", "row", "owner", "repository", F.inline("spans"))
     held = (spans.groupBy("value", "owner", "repository").agg(F.count("*").alias("n"))
             .groupBy("value", "owner").agg(F.count("*").alias("repositories"), F.sum("n").alias("n"))
@@ -98,8 +104,8 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: Column | str = "so
                 .where("kind != 'key' OR live")
                 .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                     "start", order, "kind", "end", "value", "repositories", "owners", "live"))).alias("findings")))
-    return scanned.select("id", "row").join(findings, "row", "left").select(
-        "id", F.coalesce("findings", F.expr("array()")).alias("findings"))
+    return scanned.select("id", "text_hash", "row").join(findings, "row", "left").select(
+        "id", "text_hash", F.coalesce("findings", F.expr("array()")).alias("findings"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[secret]", id_column: str = "doc_id",
@@ -107,14 +113,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[secret]",
     """Replace live credentials in the texts, keeping all rows and columns.
 
     Overlapping findings are replaced together. Public examples stay as they are, and so do null texts.
+    Rows with the same id are told apart by their texts.
     """
     work = WorkTables(spark, "redaction")
-    spans = find_secrets(spark, docs, id_column=id_column, text_column=text_column, **options)
-    spans = work.keep(spans.select("id", F.explode("findings").alias("f")).where("f.live")
-                      .groupBy("id").agg(F.array_sort(F.collect_set(F.struct("f.start", "f.end"))).alias("cuts")), "live")
+    spans = _findings(spark, docs, id_column=id_column, text_column=text_column, **options)
+    spans = work.keep(spans.select("id", "text_hash", F.explode("findings").alias("f")).where("f.live")
+                      .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("f.start", "f.end"))).alias("cuts")), "live")
     redacted, cuts = "__redacted", "__cuts"
-    joined = docs.join(spans.select(F.col("id").alias("__id"), F.col("cuts").alias(cuts)),
-                       F.col(id_column).cast("long") == F.col("__id"), "left")
+    joined = docs.join(spans.select(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("cuts").alias(cuts)),
+                       (F.col(id_column).cast("long") == F.col("__id")) & (F.xxhash64(text_column) == F.col("__hash")), "left")
     text = F.col(text_column)
     return joined.withColumn(redacted, F.when(F.col(cuts).isNull() | text.isNull(), text).otherwise(replaced(text, F.col(cuts), lambda span: F.lit(mark)))).select(
         *[F.col(redacted).alias(c) if c == text_column else F.col(c) for c in docs.columns])

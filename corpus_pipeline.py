@@ -31,8 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return _without(docs, ngram_jaccard_groups(spark, docs).where("id != component"))
+    """The document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id and text, one stays. Only rows whose id repeats are compared for that.
+    """
+    kept = _without(docs, ngram_jaccard_groups(spark, docs).where("id != component"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
