@@ -22,14 +22,14 @@ def _byte_letters() -> dict[str, int]:
 
 
 def read_ranks(path: str) -> bytes:
-    """The vocabulary of a byte-level BPE ``tokenizer.json``: one hex token per id.
+    """The vocabulary of a byte-level BPE ``tokenizer.json``: one hex token per id, then special tokens with their ids.
 
     Refuses a file whose merges aren't ranked by token id, because ids are used as ranks.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     model = content["model"]
-    special = {token["content"] for token in content.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
     vocabulary = {word: at for word, at in model["vocab"].items() if word not in special}
     merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
     ranks = [vocabulary[word] for word in merged]
@@ -37,14 +37,17 @@ def read_ranks(path: str) -> bytes:
         raise ValueError(f"{path}: merges are not in the order of token ids")
     letters = _byte_letters()
     words = sorted(vocabulary, key=vocabulary.get)
-    return b"\n".join(bytes(letters[c] for c in word).hex().encode() for word in words)
+    return b"\n".join([*(bytes(letters[c] for c in word).hex().encode() for word in words),
+                       *(f"{word.encode().hex()} {at}".encode() for word, at in special.items())])
 
 
 @lru_cache(maxsize=2)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
     """The encoder of a vocabulary; a Python worker keeps it for its next tasks."""
-    words = [bytes.fromhex(line.decode()) for line in ranks.split(b"\n")]
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens={},
+    lines = [line.decode().split(" ") for line in ranks.split(b"\n")]
+    words = [bytes.fromhex(line[0]) for line in lines if len(line) == 1]
+    special = {bytes.fromhex(line[0]).decode(): int(line[1]) for line in lines if len(line) == 2}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=special,
                              mergeable_ranks={word: at for at, word in enumerate(words)})
 
 
@@ -52,11 +55,16 @@ _LONG_SPACE = re.compile(r"\s{50000,}")
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of a text. Strings that look like special tokens are ordinary text.
+    """Token ids of a text. Special tokens written in it get their own ids, and the text between them is split apart.
 
     Very long white space is cut out for the splitter, whose stack it would overflow: all of a
     run but its last character is one piece, unless the text ends there.
     """
+    if any(token in text for token in encoding.special_tokens_set):
+        longest = sorted(encoding.special_tokens_set, key=len, reverse=True)
+        parts = re.split(f"({'|'.join(map(re.escape, longest))})", text)
+        return np.concatenate([[encoding.encode_single_token(part)] if at % 2 else token_ids(encoding, part)
+                               for at, part in enumerate(parts)]).astype(np.uint32)
     if len(text) < 50000 or not (runs := list(_LONG_SPACE.finditer(text))):
         return np.asarray(encoding.encode_ordinary(text), np.uint32)
     parts, at = [], 0

@@ -40,11 +40,11 @@ def test_repeated_pages_and_short_payloads_keep_all_their_records(spark):
 
 
 def test_packing_holds_every_token_once(spark):
-    texts = [None, "", "a", "word " * 3000, "é" * 700, " " * 60_000 + "x", "<|endoftext|>"] + [f"text {i} " * (i % 90) for i in range(200)]
+    texts = [None, "", "a", "word " * 3000, "é" * 700, " " * 60_000 + "x", "<|endoftext|>",
+             " a <|endoftext|>  b<|endoftext|><|endoftext|>" + " " * 60_000 + "<|endoftext|>"] + [f"text {i} " * (i % 90) for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = pack_documents(spark, docs, default_tokenizer()).collect()
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         pieces[row.id].append(row)
