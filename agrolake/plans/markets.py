@@ -19,7 +19,9 @@ _MEASURES = [BATCH, "modal_price", "maximum_price", "minimum_price", "arrival_in
 def nearby_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, product and day, the mean price and the best one at another market within 100 km."""
     latest = Window.partitionBy(*UPSERT_KEYS).orderBy(*[F.desc_nulls_last(c) for c in _MEASURES], *[F.asc_nulls_last(c) for c in _NAMES])
+    # All steps below work within one day, so the rows are moved once.
     prices = (type_price_rows(price_reports(spark, data_dir)).where("date_of_pricing IS NOT NULL AND row_id IS NOT NULL")
+              .repartition("date_of_pricing")
               .withColumn("place", F.row_number().over(latest)).where("place = 1")
               .dropna(subset=[*_NAMES, "modal_price"]))
     return nearby.best_nearby_prices(prices, nearby.located_markets(geo_places_with_prices(spark, data_dir)))
