@@ -1,5 +1,6 @@
 """Properties that keep jobs within a task's memory and disk on large tables."""
 
+import glob
 import math
 import random
 
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from agrolake.operators import nearby
+from agrolake.sources import files
 
 
 def _plan(df) -> str:
@@ -42,3 +44,10 @@ def test_best_offers_in_reach_equal_a_comparison_of_all_pairs():
             assert row["distance_km"] == pytest.approx(km, abs=1e-6)
         else:
             assert row["best_market_name"] is row["best_price"] is row["distance_km"] is None
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FILE_ROWS", 10)
+    files.write_csv(spark.range(35).coalesce(1), f"{tmp_path}/csv")
+    assert len(glob.glob(f"{tmp_path}/csv/*.csv")) == 4
+    assert files.read_csv(spark, f"{tmp_path}/csv", infer=True).count() == 35
