@@ -11,10 +11,10 @@ from agrolake.sources.datasets import price_reports
 
 
 def export_copies(spark: SparkSession, df: DataFrame, root: str) -> dict[str, str]:
-    """Write headed CSV, JSON lines and Parquet copies, each to a new folder."""
+    """Write headed CSV, JSON lines and Parquet copies, each to a new folder; text is compressed."""
     paths = {"csv": f"{root}/csv", "json": f"{root}/json", "parquet": f"{root}/parquet"}
-    files.write_csv(df, paths["csv"])
-    files.write_json(df, paths["json"])
+    files.write_csv(df, paths["csv"], compression="gzip")
+    files.write_json(df, paths["json"], compression="gzip")
     files.write_parquet(df, paths["parquet"])
     return paths
 

@@ -1,6 +1,7 @@
 """Properties that keep jobs within a task's memory and disk on large tables."""
 
 import glob
+import gzip
 import math
 import random
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from agrolake.operators import nearby
+from agrolake.plans import exports
 from agrolake.sources import files
 
 
@@ -51,3 +53,11 @@ def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
     files.write_csv(spark.range(35).coalesce(1), f"{tmp_path}/csv")
     assert len(glob.glob(f"{tmp_path}/csv/*.csv")) == 4
     assert files.read_csv(spark, f"{tmp_path}/csv", infer=True).count() == 35
+
+
+def test_text_copies_are_compressed(spark, tmp_path):
+    rows = spark.createDataFrame([("a", ""), (None, "line\nbreak")], "a string, b string")
+    paths = exports.export_copies(spark, rows, str(tmp_path))
+    for fmt in ("csv", "json"):
+        assert any(gzip.open(f).read() for f in glob.glob(f"{paths[fmt]}/part-*.gz"))
+        assert sorted(map(str, exports.read_copy(spark, fmt, paths[fmt], rows.schema).collect())) == sorted(map(str, rows.collect()))
