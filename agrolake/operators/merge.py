@@ -131,11 +131,11 @@ def merge_parts(table: VersionedTable, changes: DataFrame, keys: list[str],
     """Merge ``changes`` into the parts of a table that they touch; ``keys`` include the part.
 
     ``reduce`` is the rule of ``merge_into``. The other parts keep their files, each row is written once, and
-    replayed changes leave the table as it was.
+    replayed changes leave the table as it was. Rows move once, to the task that reduces and writes their part.
     """
     touched = changes.select(table.part).distinct()
-    merged = reduce(table.read_parts(touched).unionByName(changes), keys)
-    table.replace_parts(merged, touched)
+    merged = reduce(table.read_parts(touched).unionByName(changes).repartition(table.part), keys)
+    table.replace_parts(merged, touched, together=True)
 
 
 def update_where(df: DataFrame, assignments: dict[str, Column], cond: Column) -> DataFrame:

@@ -80,13 +80,18 @@ class VersionedTable:
             self._switch(self.spark.range(1).select(whole, F.lit(version).alias("version")), change)
         return self.read()
 
-    def replace_parts(self, rows: DataFrame, parts: DataFrame, change: str | None = None) -> None:
-        """Show ``rows`` for the ``parts`` named in a one-column table; one without rows becomes empty."""
+    def replace_parts(self, rows: DataFrame, parts: DataFrame, change: str | None = None,
+                      together: bool = False) -> None:
+        """Show ``rows`` for the ``parts`` named in a one-column table; one without rows becomes empty.
+
+        Rows are moved to write few files per part, unless those of a part are ``together`` in one task already.
+        """
         if change and self.has(change):
             return
         version = self._version()
         folder = f"{self.data}/{VERSION}={version}"
-        rows.select(*self.schema.fieldNames()).hint("rebalance", self.part).write.partitionBy(self.part).parquet(folder)
+        rows = rows.select(*self.schema.fieldNames())
+        (rows if together else rows.hint("rebalance", self.part)).write.partitionBy(self.part).parquet(folder)
         names = [(name.partition("=")[2], version) for name in tables.folder_names(self.spark, folder) if "=" in name]
         filled = self.spark.createDataFrame(names, "part string, version string")
         self._switch(parts.toDF("part").join(filled.withColumn("part", F.col("part").cast(self.part_type)), "part", "left"), change)

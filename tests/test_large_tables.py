@@ -8,9 +8,10 @@ import random
 import pyarrow as pa
 import pytest
 
-from agrolake.operators import nearby
+from agrolake.operators import merge, nearby
 from agrolake.plans import exports
 from agrolake.sources import files
+from agrolake.sources.versions import VersionedTable
 
 
 def _plan(df) -> str:
@@ -48,6 +49,16 @@ def test_best_offers_in_reach_equal_a_comparison_of_all_pairs():
             assert row["best_market_name"] is row["best_price"] is row["distance_km"] is None
 
 
+def test_a_merge_moves_rows_once(spark, tmp_path, monkeypatch):
+    plans, changes = [], spark.createDataFrame([(1, 1, 5), (1, 1, 7), (2, 1, 3)], "day int, id int, price int")
+    table = VersionedTable(spark, f"{tmp_path}/prices", changes.schema, part="day")
+    replace = table.replace_parts
+    monkeypatch.setattr(table, "replace_parts", lambda rows, *rest, **named: (plans.append(_plan(rows)), replace(rows, *rest, **named)))
+    merge.merge_parts(table, changes, ["day", "id"], lambda rows, keys: rows.groupBy(*keys).agg({"price": "max"}).toDF("day", "id", "price"))
+    assert plans[0].count("Exchange") == 1
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1, 7), (2, 1, 3)]
+
+
 def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "FILE_ROWS", 10)
     files.write_csv(spark.range(35).coalesce(1), f"{tmp_path}/csv")
