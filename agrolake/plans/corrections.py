@@ -62,12 +62,16 @@ def withdraw_loads(spark: SparkSession, path: str, bronze: DataFrame, first: dat
     """
     table = history.current_prices(spark, path)
     faulty = history.keyed_prices(bronze.where(loaded_between(first, last)))
-    days = faulty.select(table.part).distinct()
-    others = history.keyed_prices(bronze.where(~loaded_between(first, last)))
-    table.replace_parts(history.upsert_reduce(others.join(days, table.part, "left_semi")), days)
+    # A known, short list of days keeps the rows of all others from being moved.
+    days = faulty.select(table.part).distinct().persist()
+    days.count()
+    others = history.keyed_prices(bronze.where(~loaded_between(first, last))).join(days, table.part, "left_semi")
+    table.replace_parts(history.upsert_reduce(others.repartition(table.part)), days, together=True)
     withdrawn = faulty.groupBy(*UPSERT_KEYS).agg(F.max(BATCH).alias("withdrawn"))
     outcome = (F.when(F.col(BATCH).isNull(), "removed").when(F.col(BATCH) < F.col("withdrawn"), "restored").otherwise("kept"))
-    return (withdrawn.join(table.read_parts(days).select(*UPSERT_KEYS, BATCH, "modal_price"), UPSERT_KEYS, "left")
+    current = table.read_parts(days).select(*UPSERT_KEYS, BATCH, "modal_price")
+    days.unpersist()
+    return (withdrawn.join(current, UPSERT_KEYS, "left")
             .select(*UPSERT_KEYS, outcome.alias("outcome"), BATCH, "modal_price"))
 
 
