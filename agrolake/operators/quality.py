@@ -54,8 +54,9 @@ def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Exact repeats removed; NULL equals NULL."""
-    return (df.select(*columns) if columns else df).distinct()
+    """Exact repeats removed; NULL equals NULL. As in ``duplicate_rows``, rows meet first."""
+    rows = df.select(*columns) if columns else df
+    return rows.repartition(*rows.columns).distinct()
 
 
 def rows_with_null(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from agrolake.operators import merge, nearby
+from agrolake.operators import merge, nearby, quality
 from agrolake.plans import exports
 from agrolake.sources import files
 from agrolake.sources.versions import VersionedTable
@@ -23,6 +23,13 @@ def _moved_once(df) -> bool:
     return _plan(df).count("Exchange hashpartitioning") == 1 and "ENSURE_REQUIREMENTS" not in _plan(df)
 
 
+def test_distinct_rows_meet_before_they_are_compared(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "a"), (1, "a ")], "id int, name string")
+    found = quality.distinct_rows(rows)
+    assert _moved_once(found)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a "), (1, "a"), (None, "a")]
+
+
 def test_best_offers_in_reach_equal_a_comparison_of_all_pairs():
     chance = random.Random(3)
     places = [("s", f"m{i:04}", chance.uniform(10, 20), chance.uniform(70, 80), chance.randrange(1, 40)) for i in range(700)]
