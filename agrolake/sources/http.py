@@ -17,6 +17,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,21 +126,24 @@ def scan_http_csv(urls: DataFrame, url_col: str, columns: list[str], header: boo
     file never sits whole in a task's memory. ``field_count`` is the number of
     fields a line came with; where it isn't the number of columns, the line was
     cut or padded. A file that still can't be opened after ``retries`` tries fails
-    the job, so that no day of prices is missing unnoticed.
+    the job, so that no day of prices is missing unnoticed. Without ``partitions`` the
+    number of tasks follows from the number of files.
     """
     opener = opener or open_url
     ship_package(urls.sparkSession)
     files = urls.select(url_col).distinct()
-    if partitions:
-        files = files.repartition(partitions)
+    if not partitions:
+        listed = files.count()
+        partitions = max(min(listed, 2 * urls.sparkSession.sparkContext.defaultParallelism), -(-listed // TASK_REQUESTS), 1)
+    files = files.repartition(partitions)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                           + [T.StructField("field_count", T.IntegerType()),
                              T.StructField("source_url", T.StringType())])
     width = len(columns)
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for url in pdf[url_col]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for url in batch[url_col].to_pylist():
                 with _opened(opener, url, retries, backoff) as stream:
                     reader = csv.reader(stream, quoting=csv.QUOTE_NOTNULL, doublequote=True)
                     if header:
@@ -148,12 +152,12 @@ def scan_http_csv(urls: DataFrame, url_col: str, columns: list[str], header: boo
                     for row in reader:
                         chunk.append([*(row + [None] * width)[:width], len(row)])
                         if len(chunk) >= chunk_rows:
-                            yield _frame(chunk, columns, url)
+                            yield _lines(chunk, columns, url)
                             chunk = []
                     if chunk:
-                        yield _frame(chunk, columns, url)
+                        yield _lines(chunk, columns, url)
 
-    return files.mapInPandas(parse, schema)
+    return files.mapInArrow(parse, schema)
 
 
 def _opened(opener: Callable[[str], io.TextIOBase], url: str, retries: int,
@@ -168,10 +172,11 @@ def _opened(opener: Callable[[str], io.TextIOBase], url: str, retries: int,
     raise ValueError("at least one try is needed")
 
 
-def _frame(rows: list[list], columns: list[str], url: str) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[*columns, "field_count"], dtype=object)
-    frame["source_url"] = url
-    return frame
+def _lines(rows: list[list], columns: list[str], url: str) -> pa.RecordBatch:
+    *values, counts = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [*[pa.array(v, pa.string()) for v in values], pa.array(counts, pa.int32()), pa.array([url] * len(rows), pa.string())],
+        names=[*columns, "field_count", "source_url"])
 
 
 def json_body(df: DataFrame, body_col: str, schema) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from agrolake.operators import merge, nearby, quality
 from agrolake.plans import exports
-from agrolake.sources import files
+from agrolake.sources import files, http
 from agrolake.sources.versions import VersionedTable
 
 
@@ -79,3 +79,12 @@ def test_text_copies_are_compressed(spark, tmp_path):
     for fmt in ("csv", "json"):
         assert any(gzip.open(f).read() for f in glob.glob(f"{paths[fmt]}/part-*.gz"))
         assert sorted(map(str, exports.read_copy(spark, fmt, paths[fmt], rows.schema).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_web_files_are_spread_over_tasks(spark, tmp_path):
+    for i in range(6):
+        (tmp_path / f"{i}.csv").write_text(f'a,b\n{i},""\n')
+    urls = spark.createDataFrame([(f"file://{tmp_path}/{i}.csv",) for i in range(6)], "url string")
+    found = http.scan_http_csv(urls, "url", ["a", "b"])
+    assert found.rdd.getNumPartitions() == 6
+    assert sorted((r.a, r.b) for r in found.collect()) == [(str(i), "") for i in range(6)]
