@@ -48,8 +48,12 @@ def count_non_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
-    """Distinct rows occurring at least twice, with their number of copies."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+    """Distinct rows occurring at least twice, with their number of copies.
+
+    Most rows occur once, so they are brought together before they are counted: counts kept where
+    the rows are read would outgrow a task's memory and shrink nothing.
+    """
+    return (df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) >= 2))
 
 

@@ -30,6 +30,13 @@ def test_distinct_rows_meet_before_they_are_compared(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [(1, "a "), (1, "a"), (None, "a")]
 
 
+def test_duplicate_rows_meet_before_they_are_counted(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "a"), (1, "a ")], "id int, name string")
+    found = quality.duplicate_rows(rows)
+    assert _moved_once(found)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a", 2), (None, "a", 2)]
+
+
 def test_best_offers_in_reach_equal_a_comparison_of_all_pairs():
     chance = random.Random(3)
     places = [("s", f"m{i:04}", chance.uniform(10, 20), chance.uniform(70, 80), chance.randrange(1, 40)) for i in range(700)]
