@@ -8,7 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from agrolake.operators import merge, nearby, quality
+from agrolake.operators import enrichment, merge, nearby, quality
 from agrolake.plans import exports
 from agrolake.sources import files, http
 from agrolake.sources.versions import VersionedTable
@@ -63,6 +63,15 @@ def test_best_offers_in_reach_equal_a_comparison_of_all_pairs():
             assert row["best_market_name"] is row["best_price"] is row["distance_km"] is None
 
 
+def test_weather_coverage_counts_where_market_days_meet(spark):
+    prices = (spark.createDataFrame([("s", "m", i % 3) for i in range(9)], "state_name string, market_name string, day int")
+              .selectExpr("state_name", "market_name", "date_add(date'2024-01-01', day) AS date_of_pricing"))
+    weather = prices.where("date_of_pricing = date'2024-01-01'").selectExpr("market_name", "date_of_pricing AS weather_date")
+    found = enrichment.weather_coverage(prices, weather)
+    assert _plan(found).count("REPARTITION_BY_COL") == 2
+    assert [tuple(r) for r in found.collect()] == [("s", "m", 9, 3)]
+
+
 def test_a_merge_moves_rows_once(spark, tmp_path, monkeypatch):
     plans, changes = [], spark.createDataFrame([(1, 1, 5), (1, 1, 7), (2, 1, 3)], "day int, id int, price int")
     table = VersionedTable(spark, f"{tmp_path}/prices", changes.schema, part="day")
