@@ -78,7 +78,7 @@ def first_loaded_per_key(bronze: DataFrame, keys: list[str],
     compared in order (text in code-point order, NULL first).
 
     A ``min`` over a struct whose leading fields are the ordering keeps the
-    choice deterministic and aggregates partially before the shuffle.
+    choice deterministic. As in ``duplicate_rows``, the rows of a key meet first.
     """
     rest = [c for c in bronze.columns if c not in keys]
     ties = tie_columns if tie_columns is not None else [c for c in rest if c != load_col]
@@ -86,7 +86,7 @@ def first_loaded_per_key(bronze: DataFrame, keys: list[str],
     tail = [c for c in rest if c not in order]
     best = F.min(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                           *[F.col(c).alias(f"t{i}") for i, c in enumerate(tail)]))
-    picked = bronze.groupBy(*keys).agg(best.alias("b"))
+    picked = bronze.repartition(*keys).groupBy(*keys).agg(best.alias("b"))
     fields = {c: f"b.o{i}" for i, c in enumerate(order)}
     fields.update({c: f"b.t{i}" for i, c in enumerate(tail)})
     return picked.select(*[F.col(c) if c in keys else F.col(fields[c]).alias(c)

@@ -37,6 +37,13 @@ def test_duplicate_rows_meet_before_they_are_counted(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [(1, "a", 2), (None, "a", 2)]
 
 
+def test_rows_of_a_key_meet_before_the_first_is_chosen(spark):
+    rows = spark.createDataFrame([(1, 5, "late"), (1, 4, "b"), (1, 4, "a"), (None, 1, "x")], "id int, loaded int, name string")
+    found = quality.first_loaded_per_key(rows, ["id"], load_col="loaded")
+    assert _moved_once(found)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 4, "a"), (None, 1, "x")]
+
+
 def test_best_offers_in_reach_equal_a_comparison_of_all_pairs():
     chance = random.Random(3)
     places = [("s", f"m{i:04}", chance.uniform(10, 20), chance.uniform(70, 80), chance.randrange(1, 40)) for i in range(700)]
