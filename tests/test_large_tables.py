@@ -8,7 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from agrolake.operators import enrichment, merge, nearby, quality
+from agrolake.operators import enrichment, merge, nearby, prediction, quality
 from agrolake.plans import exports
 from agrolake.sources import files, http
 from agrolake.sources.versions import VersionedTable
@@ -111,3 +111,18 @@ def test_web_files_are_spread_over_tasks(spark, tmp_path):
     found = http.scan_http_csv(urls, "url", ["a", "b"])
     assert found.rdd.getNumPartitions() == 6
     assert sorted((r.a, r.b) for r in found.collect()) == [(str(i), "") for i in range(6)]
+
+
+def test_training_passes_over_the_prices_a_few_times(spark):
+    """Made-up prices that a search for the best weights would need many rounds for."""
+    rows = spark.range(3000).selectExpr(
+        "date_add(date'2024-01-01', int(id % 300)) AS date_of_pricing", "concat('s', id % 7) AS state_name",
+        "concat('m', id % 41) AS market_name", "concat('p', id % 13) AS product_name", "concat('v', id % 5) AS variety",
+        "CAST(NULL AS string) AS productgroup_name", "double(id % 31) AS market_max_temperature",
+        "double(id % 3) AS market_daily_rainfall", "CAST(id % 17 AS decimal(18,2)) AS arrival_in_tonnes",
+        "CAST(100 * (1 + id % 13) + 10 * (id % 41) + id % 97 AS decimal(36,2)) AS modal_price").localCheckpoint()
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup(None))
+    prediction.train_price_model(rows)
+    assert len(tracker.getJobIdsForGroup(None)) - before < 25
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= 1
