@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrolake.session import ship_package
+from agrolake.session import new_work_dir, ship_package
+from agrolake.sources import files
 
 EARTH_RADIUS_KM = 6371.0
 MARKET = ["state_name", "market_name"]
@@ -37,7 +38,8 @@ def markets_in_reach(markets: DataFrame, reach_km: float) -> DataFrame:
     """Pairs of different markets at most ``reach_km`` apart: ``state_name``, ``market_name``, ``other_state``, ``other_market``, ``distance_km``.
 
     Space is cut into cubes as wide as the reach, so partners lie in the same or a neighbouring cube, also at the poles and
-    the date line. Only those are compared.
+    the date line. Only those are compared. Each market is repeated for its neighbouring cubes on the side that Spark needn't
+    broadcast.
     """
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     axes = [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
@@ -47,7 +49,7 @@ def markets_in_reach(markets: DataFrame, reach_km: float) -> DataFrame:
     for axis in "xyz":
         others = others.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     apart = distance_km(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
-    return (cubes.join(others, ["x", "y", "z"]).withColumn("distance_km", apart)
+    return (others.join(cubes, ["x", "y", "z"]).withColumn("distance_km", apart)
             .where((F.col("distance_km") <= reach_km)
                    & ((F.col("state_name") != F.col("other_state")) | (F.col("market_name") != F.col("other_market"))))
             .select(*MARKET, "other_state", "other_market", "distance_km"))
@@ -101,15 +103,26 @@ def best_nearby_prices(prices: DataFrame, markets: DataFrame, reach_km: float =
 
     ``prices`` has typed rows with names and a modal price. Markets without a place are left out. Of equal prices, the
     nearest market wins, then the first by state and name. A market alone in its reach has nulls there.
+
+    Prices that are partitioned by day stay where they are unless the list of markets is too large to broadcast. The list is
+    stored first, so that Spark knows its size before it moves any price.
     """
-    ship_package(prices.sparkSession)
-    offer = [*MARKET, "product_name", "date_of_pricing"]
-    # Few enough digits in both parts leave the quotient enough of them to be rounded only once.
-    mean = F.try_divide(F.sum("modal_price").try_cast("decimal(28,2)"), F.count("*").cast("decimal(10,0)"))
-    daily = prices.groupBy(*offer).agg(F.round(F.coalesce(mean, F.avg("modal_price")), 2).cast("decimal(36,2)").alias("average_price"))
+    spark = prices.sparkSession
+    ship_package(spark)
     neighbours = markets_in_reach(markets, reach_km).select(*MARKET).distinct().withColumn("has_neighbours", F.lit(True))
     located = markets.join(neighbours, MARKET, "left").withColumn("has_neighbours", F.coalesce("has_neighbours", F.lit(False)))
-    return daily.join(located, MARKET).groupBy("product_name", "date_of_pricing").applyInArrow(
+    path = f"{new_work_dir(spark, 'nearby_prices')}/located_markets"
+    files.write_parquet(located, path)
+
+    # Sorted once for the mean and for the groups below; hash tables of all offers would take more memory.
+    offer = Window.partitionBy("product_name", "date_of_pricing", *MARKET).orderBy("modal_price")
+    whole = offer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Few enough digits in both parts leave the quotient enough of them to be rounded only once.
+    mean = F.try_divide(F.sum("modal_price").over(whole).try_cast("decimal(28,2)"), F.count("*").over(whole).cast("decimal(10,0)"))
+    average = F.round(F.coalesce(mean, F.avg("modal_price").over(whole)), 2).cast("decimal(36,2)")
+    daily = (prices.select(*MARKET, "product_name", "date_of_pricing", average.alias("average_price"), F.row_number().over(offer).alias("place"))
+             .where("place = 1").drop("place"))
+    return daily.join(files.read_parquet(spark, path, located.schema), MARKET).groupBy("product_name", "date_of_pricing").applyInArrow(
         lambda offers: best_in_reach(offers, reach_km),
         "state_name string, market_name string, product_name string, date_of_pricing date, average_price decimal(36,2), "
         "best_state_name string, best_market_name string, best_price decimal(36,2), distance_km double")

@@ -70,6 +70,23 @@ def test_best_offers_in_reach_equal_a_comparison_of_all_pairs():
             assert row["best_market_name"] is row["best_price"] is row["distance_km"] is None
 
 
+def test_prices_of_a_day_stay_in_their_task_to_find_the_best_nearby(spark):
+    """Made-up prices: a repeated row, a null name, a market without a place and one alone in its reach."""
+    prices = spark.createDataFrame(
+        [("s", "a", "Onion", 0, "10"), ("s", "a", "Onion", 0, "10"), ("s", "a", "Onion", 0, "10.02"), ("s", "b", "Onion", 0, "7"), ("s", "far", "Onion", 0, "90"),
+         ("s", "b", "Onion", 1, "8"), ("s", "unknown", "Onion", 0, "99"), (None, "a", "Onion", 0, "99")],
+        "state_name string, market_name string, product_name string, day int, price string").selectExpr(
+        "state_name", "market_name", "product_name", "date_add(date'2024-01-01', day) AS date_of_pricing", "CAST(price AS decimal(36,2)) AS modal_price")
+    markets = spark.createDataFrame([("s", "a", 10.0, 70.0), ("s", "b", 10.0, 70.1), ("s", "far", 50.0, 0.0)],
+                                    "state_name string, market_name string, latitude double, longitude double")
+    found = nearby.best_nearby_prices(prices.repartition("date_of_pricing"), markets)
+    assert _moved_once(found)
+    assert sorted((r.market_name, r.date_of_pricing.day, str(r.average_price), r.best_market_name, r.best_price and str(r.best_price)) for r in found.collect()) == [
+        ("a", 1, "10.01", "b", "7.00"), ("b", 1, "7.00", "a", "10.01"), ("b", 2, "8.00", None, None), ("far", 1, "90.00", None, None)]
+    nowhere = nearby.best_nearby_prices(prices, markets.where("false"))
+    assert nowhere.count() == 0
+
+
 def test_weather_coverage_counts_where_market_days_meet(spark):
     prices = (spark.createDataFrame([("s", "m", i % 3) for i in range(9)], "state_name string, market_name string, day int")
               .selectExpr("state_name", "market_name", "date_add(date'2024-01-01', day) AS date_of_pricing"))
