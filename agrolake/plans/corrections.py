price_outliers: compare prices with the usual ones where they are read

Symptom: all prices were moved and sorted to meet the median of their product and month, though under 0.2 % of them are outliers.
Evidence: over 5.5 million price rows, 222 MB were shuffled for 0.07 GB of input, 207 MB of it the prices themselves. Spark learned how few medians there are only after it had moved the prices.
Fix: the medians, one row per product and month, are stored first. Spark then knows their size and broadcasts them below its threshold; above it, it joins by shuffles as before.
Effect: at 1 GB of input CPU 1076 -> 795 s, shuffle 2.02 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 336 -> 34 MB; at 6 GB of input CPU 5554 -> 4784 s, shuffle 12.36 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 872 -> 34 MB; with hot keys, at 1 GB of input CPU 916 -> 924 s, shuffle 2.00 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 336 -> 34 MB.

@@ -13,6 +13,7 @@ from agrolake.plans.history import BATCH, UPSERT_KEYS
 from agrolake.plans.loads import Lakehouse, run_daily_batch
 from agrolake.plans.sql_parts import TYPED_PRICES
 from agrolake.session import new_work_dir
+from agrolake.sources import files
 from agrolake.sources.datasets import price_reports
 
 OUTLIER_FACTOR = 2
@@ -25,13 +26,18 @@ def outliers(typed: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
 
     The median is taken over whole hundredths, so a price at exactly the limit is none. Each task reduces its rows
     to counts per distinct price first. Rows without a day, product or price have no usual price and are left out.
+
+    The medians are stored before they are compared with the prices: Spark then sees that one row per product and month is
+    small enough to broadcast, and leaves the prices where they are.
     """
     month = F.trunc("date_of_pricing", "month")
     rows = (typed.where("date_of_pricing IS NOT NULL AND product_name IS NOT NULL AND modal_price IS NOT NULL")
             .withColumn("month", month).withColumn("hundredths", (F.col("modal_price") * 100).cast("double")))
     usual = rows.groupBy("product_name", "month").agg(F.percentile("hundredths", F.lit(0.5)).alias("usual"))
+    path = f"{new_work_dir(typed.sparkSession, 'outliers')}/usual_prices"
+    files.write_parquet(usual, path)
     far = (F.col("hundredths") > F.col("usual") * factor) | (F.col("hundredths") * factor < F.col("usual"))
-    return rows.join(usual, ["product_name", "month"]).where(far).select(
+    return rows.join(files.read_parquet(typed.sparkSession, path, usual.schema), ["product_name", "month"]).where(far).select(
         "row_id", "date_of_pricing", "state_name", "market_name", "product_name", "modal_price",
         (F.col("usual") / 100).alias("usual_price"))
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from agrolake.operators import enrichment, merge, nearby, prediction, quality
-from agrolake.plans import exports
+from agrolake.plans import corrections, exports
 from agrolake.sources import files, http
 from agrolake.sources.versions import VersionedTable
 
@@ -87,6 +87,19 @@ def test_prices_of_a_day_stay_in_their_task_to_find_the_best_nearby(spark):
     assert nowhere.count() == 0
 
 
+def test_prices_stay_where_they_are_to_be_compared_with_the_usual_price(spark):
+    """Made-up prices: a repeated outlier, an empty name, and rows without a day, product or price."""
+    rows = [(1, "2024-01-01", "Onion", "10"), (2, "2024-01-02", "Onion", "10"), (3, "2024-01-31", "Onion", "11"), (4, "2024-01-31", "Onion", "100"),
+            (4, "2024-01-31", "Onion", "100"), (5, "2024-02-01", "Onion", "100"), (6, "2024-01-01", "", "1"), (7, "2024-01-01", "", "9"),
+            (8, None, "Onion", "900"), (9, "2024-01-01", None, "900"), (10, "2024-01-01", "Onion", None)]
+    typed = spark.createDataFrame(rows, "row_id long, day string, product_name string, price string").selectExpr(
+        "row_id", "CAST(day AS date) AS date_of_pricing", "'s' AS state_name", "'m' AS market_name", "product_name", "CAST(price AS decimal(36,2)) AS modal_price")
+    found = corrections.outliers(typed)
+    assert "Exchange hashpartitioning" not in _plan(found)
+    assert sorted((r.row_id, r.usual_price) for r in found.collect()) == [(4, 11.0), (4, 11.0), (6, 5.0)]
+    assert corrections.outliers(typed.where("false")).count() == 0
+
+
 def test_weather_coverage_counts_where_market_days_meet(spark):
     prices = (spark.createDataFrame([("s", "m", i % 3) for i in range(9)], "state_name string, market_name string, day int")
               .selectExpr("state_name", "market_name", "date_add(date'2024-01-01', day) AS date_of_pricing"))
